@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ZERO = F.lit(0).cast(T.DecimalType(18, 2))
 
 
 def dec(col, precision: int = 28, scale: int = 2) -> Column:
