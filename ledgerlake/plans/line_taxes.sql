@@ -25,7 +25,7 @@ j AS (
 k AS (
     SELECT *,
            COALESCE(SUM(CASE WHEN inc AND method = 'fixed' THEN round(q * value, 2) END) OVER w, 0) AS f_sum,
-           COALESCE(SUM(CASE WHEN inc AND method = 'percent' THEN value * 0.01 END) OVER w, 0) AS r_sum,
+           COALESCE(SUM(CASE WHEN inc AND method = 'percent' THEN value END) OVER w, 0) AS r_sum,
            MAX(CASE WHEN inc AND method = 'percent' THEN tax_id END) OVER w AS last_pct
     FROM j WINDOW w AS (PARTITION BY line_id)
 ),
@@ -35,7 +35,7 @@ b AS (
     FROM k
 ),
 o AS (
-    SELECT *, CASE WHEN method = 'fixed' THEN round(q * value, 2) ELSE round(base * value * 0.01, 2) END AS own
+    SELECT *, CASE WHEN method = 'fixed' THEN round(q * value, 2) ELSE round(base * value, 2) END AS own
     FROM b
 ),
 s AS (
