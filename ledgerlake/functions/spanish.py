@@ -8,7 +8,7 @@ with 'un millón'; larger amounts say '<n> mil' and '<n> millones'
 have no wording (null).
 
 The words for 0-999 are generated once from the base lists below into a
-1,000-entry literal array, so each amount is worded with a few array lookups.
+1,000-entry constant array, so each amount is worded with a few array lookups.
 """
 
 from __future__ import annotations
@@ -51,8 +51,13 @@ def words_below_thousand(n: int) -> str:
     return HUNDREDS[hundred] + ("" if rest == 0 else " " + words_below_thousand(rest))
 
 
+WORDS_BELOW_THOUSAND = "|".join(words_below_thousand(i) for i in range(1000))
+
+
 def _below_thousand_column(n: Column) -> Column:
-    table = F.array(*[F.lit(words_below_thousand(i)) for i in range(1000)])
+    # One string literal split into the 1,000-word array: Spark folds it into a
+    # constant, and building the expression costs two calls instead of 1,000.
+    table = F.split(F.lit(WORDS_BELOW_THOUSAND), r"\|")
     return F.element_at(table, (n + 1).cast("int"))
 
 
