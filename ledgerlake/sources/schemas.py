@@ -91,3 +91,24 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 TABLES = tuple(SCHEMAS)
+
+# Tables some deliveries carry and the core extract does not: payment batches,
+# purchase orders with their lines, tax brackets, and journal lines linked to
+# the order line they bill.
+OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
+    "batches": _schema("batch_id id, company_id id, name str, date date, batch_type str, state str"),
+    "batch_lines": _schema(
+        "batch_line_id id, batch_id id, partner_id id, journal_id id, project_id id, payment_id id,"
+        " bill_ids ids, amount_to_pay money, ref str, concept str, is_advance bool, is_non_negotiable bool"
+    ),
+    "purchase_orders": _schema(
+        "order_id id, company_id id, partner_id id, project_id id, user_id id, date date, state str,"
+        " is_petty_cash bool, amount_total money"
+    ),
+    "order_lines": _schema(
+        "order_line_id id, order_id id, product_id id, receipt_id id, label str, display_type str,"
+        " tax_ids ids, quantity qty, qty_received qty, price_unit qty, price_total money"
+    ),
+    "tax_brackets": _schema("bracket_id id, side str, is_active bool, tax_ids ids, low money, high money"),
+    "bill_order_links": _schema("line_id id, move_id id, order_line_id id, quantity qty"),
+}
