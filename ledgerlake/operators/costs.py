@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import total
 from ledgerlake.sources.ledger import Ledger
 
 WITHHOLDING_PRODUCT_CODE = "ISR RETENCIONES"
@@ -65,7 +64,11 @@ def cost_breakdown(costs: DataFrame) -> DataFrame:
             "partner_id",
             "month",
         )
-        .agg(total("total").alias("total"), F.count(F.lit(1)).alias("line_count"), F.grouping_id().alias("_gid"))
+        .agg(
+            F.sum("total").cast("decimal(28,2)").alias("total"),
+            F.count(F.lit(1)).alias("line_count"),
+            F.grouping_id().alias("_gid"),
+        )
     )
     level = F.when(F.col("_gid") == 0, "detail").when(F.col("_gid") == 3, "project").otherwise("total")
     return grouped.select(level.alias("level"), "project_id", "partner_id", "month", "total", "line_count")
