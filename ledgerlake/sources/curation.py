@@ -191,4 +191,7 @@ def append_lines(spark: SparkSession, delivery: DataFrame, store: str) -> DataFr
 
 
 def stored_lines(spark: SparkSession, store: str) -> DataFrame:
-    return spark.read.parquet(store).select(*SCHEMAS["move_lines"].fieldNames())
+    """The stored lines with their declared types (partition columns are read
+    back from folder names, so they are cast to their declared type)."""
+    stored = spark.read.parquet(store)
+    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS["move_lines"].fields])
