@@ -83,5 +83,12 @@ def purchase_register_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return registers.register_by_month(registers.purchase_register(read_ledger(spark, data_dir)))
 
 
+def sales_register_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registers.register_by_month(
+        registers.sales_register(read_ledger(spark, data_dir)),
+        ["goods_base", "goods_tax", "service_base", "service_tax"],
+    )
+
+
 def foreign_trade_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return registers.foreign_trade_amounts(read_ledger(spark, data_dir))

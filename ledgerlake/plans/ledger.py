@@ -89,3 +89,7 @@ def export_monthly_journal_files(spark: SparkSession, data_dir: str) -> DataFram
     return journals.export_monthly_journal_files(
         read_ledger(spark, data_dir), spark, job_folder(spark, "monthly_journal_files")
     )
+
+
+def trial_balance_by_level(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.trial_balance_by_level(read_ledger(spark, data_dir), dt.date(2024, 9, 30))
