@@ -11,6 +11,9 @@ helpers split the work in two levels along the leading order column (a date):
 
 The result equals one window over (keys) ordered by (day, rest...) with a ROWS
 frame, but no task sees more than one key-day.
+
+Row numbers use a range-partitioned sort instead (see :func:`number_rows`),
+which spreads even a single hot key over many tasks.
 """
 
 from __future__ import annotations
@@ -19,6 +22,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.sources.io import ensure_checkpoint_dir
+
 
 def running_total(
     df: DataFrame,
@@ -58,24 +63,32 @@ def running_total(
 
 
 def number_rows(df: DataFrame, keys: list[str], order: list[str], out: str) -> DataFrame:
-    """Add ``out`` = row number from 1 per ``keys`` in ``order`` (a total order),
-    computed in two levels like :func:`running_total`."""
-    bucket, rest = order[0], order[1:]
-    within = Window.partitionBy(*keys, bucket).orderBy(*rest)
-    earlier = (
-        Window.partitionBy(*keys)
-        .orderBy(bucket)
-        .rowsBetween(Window.unboundedPreceding, -1)
+    """Add ``out`` = row number from 1 per ``keys`` in ``order`` (a total order).
+
+    Skew-proof: the rows are range-partitioned and sorted on (keys, order), so
+    even one key holding most rows is spread evenly over many tasks. Each row's
+    position comes from ``monotonically_increasing_id`` (consecutive within a
+    sorted partition); the numbered rows are checkpointed to the shared
+    checkpoint folder so positions stay fixed if executors are lost. A row's
+    number is its offset within its (partition, key) run plus the count of rows
+    of the same key in earlier partitions - a tiny aggregate with one row per
+    partition and key. Key columns must not be null.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    positioned = (
+        df.repartitionByRange(*keys, *order)
+        .sortWithinPartitions(*keys, *order)
+        .withColumn("_nr_part", F.spark_partition_id())
+        .withColumn("_nr_pos", F.monotonically_increasing_id())
+        .checkpoint()
     )
-    offsets = (
-        df.groupBy(*keys, bucket)
-        .agg(F.count(F.lit(1)).alias("_nr_rows"))
-        .withColumn("_nr_offset", F.coalesce(F.sum("_nr_rows").over(earlier), F.lit(0)))
-        .drop("_nr_rows")
+    runs = positioned.groupBy("_nr_part", *keys).agg(
+        F.min("_nr_pos").alias("_nr_first"), F.count(F.lit(1)).alias("_nr_rows")
     )
+    earlier = Window.partitionBy(*keys).orderBy("_nr_part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_nr_before", F.coalesce(F.sum("_nr_rows").over(earlier), F.lit(0))).drop("_nr_rows")
     return (
-        df.withColumn("_nr_within", F.row_number().over(within))
-        .join(offsets, [*keys, bucket])
-        .withColumn(out, (F.col("_nr_offset") + F.col("_nr_within")).cast("bigint"))
-        .drop("_nr_within", "_nr_offset")
+        positioned.join(runs, ["_nr_part", *keys])
+        .withColumn(out, (F.col("_nr_before") + F.col("_nr_pos") - F.col("_nr_first") + 1).cast("bigint"))
+        .drop("_nr_part", "_nr_pos", "_nr_first", "_nr_before")
     )
