@@ -70,10 +70,14 @@ def load_ledger_extract(
     raw = {t: scan_table(spark, source_dir, t, fmt) for t in tables}
     quarantine_path = f"{out_dir}/quarantine"
     counts = []
+    invalid_rows = None
     for table in tables:
         flagged = _flag_invalid(table, raw[table], raw)
         valid = flagged.filter(F.col("reason").isNull()).drop("reason")
-        invalid = flagged.filter(F.col("reason").isNotNull())
+        invalid = flagged.filter(F.col("reason").isNotNull()).select(
+            "reason", F.to_json(F.struct(*raw[table].columns)).alias("row"), F.lit(table).alias("table_name")
+        )
+        invalid_rows = invalid if invalid_rows is None else invalid_rows.unionByName(invalid)
         if table == "moves":
             kept = current_documents(valid)
         elif table == "move_lines":
@@ -81,14 +85,9 @@ def load_ledger_extract(
         else:
             kept = valid
         kept.write.mode("overwrite").parquet(f"{out_dir}/curated/{table}")
-        (
-            invalid.select(F.lit(table).alias("table_name"), "reason", F.to_json(F.struct(*raw[table].columns)).alias("row"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("table_name")
-            .parquet(quarantine_path)
-        )
         counts.append(table)
+    # One write for the invalid rows of every table; a rerun replaces them.
+    invalid_rows.write.mode("overwrite").partitionBy("table_name").parquet(quarantine_path)
     read = [raw[t].agg(F.count(F.lit(1)).alias("rows_read")).withColumn("table_name", F.lit(t)) for t in counts]
     kept = [
         spark.read.parquet(f"{out_dir}/curated/{t}").agg(F.count(F.lit(1)).alias("rows_kept")).withColumn("table_name", F.lit(t))
