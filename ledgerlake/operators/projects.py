@@ -114,6 +114,11 @@ def project_advances_invoiced(L: Ledger) -> DataFrame:
     )
 
 
+def project_budgets(L: Ledger) -> DataFrame:
+    """Planned amount per project (0 when the project has no budget)."""
+    return L.projects.select("project_id", "company_id", zero_fill("planned_amount").alias("budget"))
+
+
 def _vat_part(col) -> F.Column:
     """VAT contained in a VAT-inclusive amount: amount / 1.12 x 0.12, to cents."""
     return F.round(col.cast("decimal(28,12)") / F.lit(Decimal(1) + VAT_RATE) * F.lit(VAT_RATE), 2).cast("decimal(28,2)")
@@ -132,7 +137,8 @@ def project_statement(L: Ledger) -> DataFrame:
     costs = project_cost_pivot(L)
     adv = project_advances_invoiced(L)
     base = (
-        L.projects.select("project_id", "plan_id", "company_id", "code", "name", zero_fill("planned_amount").alias("budget"))
+        L.projects.select("project_id", "plan_id", "code", "name")
+        .join(project_budgets(L), "project_id")
         .join(billing.select("project_id", "billed"), "project_id", "left")
         .join(pays, "project_id", "left")
         .join(costs, "project_id", "left")

@@ -8,6 +8,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerlake.functions.money import total
 from ledgerlake.functions.windows import number_rows
@@ -107,3 +108,12 @@ def export_book(book: DataFrame, amount_cols, out_dir: str, order=("date", "move
     )
     schema = out.select(*columns, "company_id", "period").schema
     return spark.read.schema(schema).option("header", True).csv(out_dir)
+
+
+def report_totals(report: DataFrame, group_by=()) -> DataFrame:
+    """Sum of every decimal (amount) column of any report, optionally per
+    ``group_by`` columns; an empty report gives no row."""
+    amounts = [f.name for f in report.schema.fields if isinstance(f.dataType, T.DecimalType) and f.name not in group_by]
+    sums = [F.sum(c).cast(T.DecimalType(38, report.schema[c].dataType.scale)).alias(c) for c in amounts]
+    grouped = report.groupBy(*group_by) if group_by else report
+    return grouped.agg(*sums, F.count(F.lit(1)).alias("rows")).filter(F.col("rows") > 0)

@@ -52,3 +52,13 @@ def test_export_book_reads_back_with_totals(L, scratch):
     assert detail.count() == book.count()
     assert totals.count() == book.select("company_id", F.trunc("date", "month")).distinct().count()
     assert totals.agg(F.sum("total")).first()[0] == book.agg(F.sum("total")).first()[0]
+
+
+def test_report_totals(L):
+    register = registers.sales_register(L)
+    totals = reporting.report_totals(register).first()
+    assert totals["goods_base"] == register.agg(F.sum("goods_base")).first()[0]
+    assert totals["rows"] == register.count()
+    assert reporting.report_totals(register.limit(0)).count() == 0
+    per_company = reporting.report_totals(register, group_by=("company_id",))
+    assert per_company.agg(F.sum("rows")).first()[0] == register.count()
