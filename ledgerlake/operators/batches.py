@@ -134,16 +134,19 @@ def allocate_payments(payment_bills: DataFrame) -> DataFrame:
     """Apply each payment to its bills in turn (due date, then bill id) until
     spent. Input: payment_id, amount, bill_id, due_date, residual. Adds
     ``applied`` = greatest(0, least(residual, amount - earlier residuals)) and
-    ``new_residual``; the window spans one payment's bills only."""
+    ``new_residual``; a bill whose open amount is unknown (null) counts as
+    owing nothing, as in the generated amounts. The window spans one
+    payment's bills only."""
     earlier = (
         Window.partitionBy("payment_id")
         .orderBy(F.col("due_date").asc_nulls_last(), "bill_id")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    prior = F.coalesce(F.sum("residual").over(earlier), F.lit(0))
-    applied = F.greatest(F.lit(0), F.least(F.col("residual"), F.col("amount") - prior))
+    owed = F.coalesce(F.col("residual"), F.lit(0))
+    prior = F.coalesce(F.sum(owed).over(earlier), F.lit(0))
+    applied = F.greatest(F.lit(0), F.least(owed, F.coalesce(F.col("amount"), F.lit(0)) - prior))
     return payment_bills.withColumn("applied", applied.cast("decimal(28,2)")).withColumn(
-        "new_residual", (F.col("residual") - F.col("applied")).cast("decimal(28,2)")
+        "new_residual", (owed - F.col("applied")).cast("decimal(28,2)")
     )
 
 

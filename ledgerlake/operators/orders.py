@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.money import total
+from ledgerlake.functions.money import magnitude_band, magnitude_bands, total
 from ledgerlake.operators.costs import WITHHOLDING_PRODUCT_CODE
 from ledgerlake.sources.ledger import Ledger
 
@@ -116,6 +116,29 @@ def propagate_order_fields(
     return bill_fields, line_receipts, receipt_bills
 
 
+def order_field_changes(
+    orders: DataFrame, order_lines: DataFrame, links: DataFrame, docs: DataFrame, receipts: DataFrame
+) -> DataFrame:
+    """The three results of :func:`propagate_order_fields` as one table of
+    changes: ``target`` is 'bill' (``move_id`` takes ``project_id`` and
+    ``is_petty_cash``), 'bill_line' (``line_id`` takes ``receipt_id``) or
+    'receipt' (``receipt_id`` points at bill ``move_id``)."""
+    bill_fields, line_receipts, receipt_bills = propagate_order_fields(orders, order_lines, links, docs, receipts)
+    columns = {
+        "move_id": "bigint", "line_id": "bigint", "receipt_id": "bigint", "project_id": "bigint", "is_petty_cash": "boolean",
+    }
+
+    def shaped(df: DataFrame, target: str) -> DataFrame:
+        return df.select(
+            F.lit(target).alias("target"),
+            *[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in columns.items()],
+        )
+
+    return shaped(bill_fields, "bill").unionByName(shaped(line_receipts, "bill_line")).unionByName(
+        shaped(receipt_bills, "receipt")
+    )
+
+
 def costs_by_order(L: Ledger, orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Cost report by purchase order: product lines of confirmed orders that
     are not petty cash, together with the lines of posted petty-cash bills
@@ -166,16 +189,33 @@ def costs_by_order(L: Ledger, orders: DataFrame, order_lines: DataFrame) -> Data
 def bracket_taxes(orders: DataFrame, order_lines: DataFrame, brackets: DataFrame) -> DataFrame:
     """Order lines with the taxes of the active purchase bracket whose amount
     range holds the order's total (both ends inclusive; the highest bracket id
-    wins when several match) added to their own.
-
-    Orders join brackets on the side ('purchase') plus the range test: a hash
-    join on a small dimension, each order checked against its side's brackets."""
+    wins when several match) added to their own. Brackets that carry a
+    ``company_id`` apply to that company's orders only.
+
+    The range test runs as an equi-join on (side, magnitude band): each bracket
+    is repeated once per binary order of magnitude its range spans, so no join
+    key holds every order and the planner may broadcast the brackets or
+    shuffle both sides as their sizes dictate."""
+    by_company = "company_id" in brackets.columns and "company_id" in orders.columns
+    keys = ["_side", "_band"] + (["company_id"] if by_company else [])
     active = brackets.filter(F.coalesce("is_active", F.lit(False))).select(
-        F.col("side").alias("_side"), "bracket_id", "low", "high", F.col("tax_ids").alias("bracket_taxes")
+        F.col("side").alias("_side"),
+        *(["company_id"] if by_company else []),
+        "bracket_id",
+        "low",
+        "high",
+        F.col("tax_ids").alias("bracket_taxes"),
+        F.explode(magnitude_bands("low", "high")).alias("_band"),
     )
     matched = (
-        orders.select("order_id", "amount_total", F.lit("purchase").alias("_side"))
-        .join(active, "_side")
+        orders.select(
+            "order_id",
+            *(["company_id"] if by_company else []),
+            "amount_total",
+            F.lit("purchase").alias("_side"),
+            magnitude_band("amount_total").alias("_band"),
+        )
+        .join(active, keys)
         .filter(F.col("amount_total").between(F.col("low"), F.col("high")))
         .groupBy("order_id")
         .agg(F.max_by("bracket_taxes", "bracket_id").alias("bracket_taxes"))
