@@ -1,19 +1,14 @@
-"""Running totals and row numbers that do not put a whole account on one task.
+"""Running totals and row numbers that do not put a whole key on one task.
 
-A few accounts (payables, VAT, bank) hold most of the lines. A window
-partitioned by account alone would sort each of them on a single task. These
-helpers split the work in two levels along the leading order column (a date):
-
-1. the window runs per (keys, day), ordered by the remaining columns;
-2. per (keys, day) totals are aggregated (partial aggregation, tiny output) and
-   accumulated over days per key - a window over at most a few thousand rows
-   per key - giving each day's offset, which is joined back.
-
-The result equals one window over (keys) ordered by (day, rest...) with a ROWS
-frame, but no task sees more than one key-day.
-
-Row numbers use a range-partitioned sort instead (see :func:`number_rows`),
-which spreads even a single hot key over many tasks.
+A few accounts (payables, VAT, bank) hold most of the lines, and one account
+on one day (an opening entry, a bulk load) may hold a large share of them. A
+window partitioned by account, or by account and day, would sort such a group
+on a single task. Both helpers here range-partition the rows on (keys, order)
+instead, so even one key holding most rows is spread evenly over many tasks,
+and fix the partition of every row with a checkpoint to the shared checkpoint
+folder. Each (partition, key) run is then finished locally and corrected by a
+tiny aggregate with one row per partition and key: the count (row numbers) or
+total (running totals) of the same key in earlier partitions.
 """
 
 from __future__ import annotations
@@ -33,32 +28,44 @@ def running_total(
     out: str,
     dtype: T.DataType = T.DecimalType(28, 2),
 ) -> DataFrame:
-    """Add ``out`` = cumulative sum of ``value`` per ``keys`` in ``order`` (ROWS frame,
-    current row included). ``order[0]`` is the bucketing column (normally a date)."""
-    bucket, rest = order[0], order[1:]
+    """Add ``out`` = cumulative sum of ``value`` per ``keys`` in ``order`` (ROWS
+    frame, current row included; ``order`` should be a total order).
+
+    The rows are range-partitioned on (keys, order) and checkpointed, so each
+    row's partition stays fixed if executors are lost. The window then runs per
+    (partition, key) - no group is larger than one range partition - and every
+    row adds the total of its key in earlier partitions. The result equals one
+    window over ``keys`` ordered by ``order``.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
     val = F.col(value) if isinstance(value, str) else value
-    df = df.withColumn("_rt_value", val)
+    # The keys travel as one struct: never null itself and equal when its
+    # fields are (nulls included), so the window's partitioning also serves
+    # the join that adds the offsets.
+    positioned = (
+        df.withColumn("_rt_value", val)
+        .withColumn("_rt_key", F.struct(*keys))
+        .repartitionByRange(*keys, *order)
+        .withColumn("_rt_part", F.spark_partition_id())
+        .checkpoint()
+    )
     within = (
-        Window.partitionBy(*keys, bucket)
-        .orderBy(*rest)
+        Window.partitionBy("_rt_part", "_rt_key")
+        .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    earlier = (
-        Window.partitionBy(*keys)
-        .orderBy(bucket)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    earlier = Window.partitionBy("_rt_key").orderBy("_rt_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
-        df.groupBy(*keys, bucket)
-        .agg(F.sum("_rt_value").alias("_rt_bucket"))
-        .withColumn("_rt_offset", F.coalesce(F.sum("_rt_bucket").over(earlier), F.lit(0)))
-        .drop("_rt_bucket")
+        positioned.groupBy("_rt_part", "_rt_key")
+        .agg(F.sum("_rt_value").alias("_rt_chunk"))
+        .withColumn("_rt_offset", F.coalesce(F.sum("_rt_chunk").over(earlier), F.lit(0)))
+        .drop("_rt_chunk")
     )
     return (
-        df.withColumn("_rt_within", F.sum("_rt_value").over(within))
-        .join(offsets, [*keys, bucket])
+        positioned.withColumn("_rt_within", F.sum("_rt_value").over(within))
+        .join(offsets, ["_rt_part", "_rt_key"])
         .withColumn(out, (F.col("_rt_offset") + F.col("_rt_within")).cast(dtype))
-        .drop("_rt_value", "_rt_within", "_rt_offset")
+        .drop("_rt_value", "_rt_within", "_rt_offset", "_rt_part", "_rt_key")
     )
 
 

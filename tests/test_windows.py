@@ -30,3 +30,22 @@ def test_running_total_matches_window(spark):
     expected = df.withColumn("t", F.sum("amount").over(w).cast("decimal(28,2)"))
     got = running_total(df, ["key"], ["day", "id"], "amount", "t")
     assert sorted(got.select("id", "t").collect()) == sorted(expected.select("id", "t").collect())
+
+
+def test_running_total_with_one_hot_day_and_null_keys(spark):
+    # one (key, day) holds 80% of the rows; some keys are null
+    df = (
+        spark.range(0, 5000, numPartitions=5)
+        .withColumn("key", F.when(F.col("id") < 4000, F.lit(1)).when(F.col("id") % 7 == 0, F.lit(None)).otherwise(F.col("id") % 3))
+        .withColumn("day", F.when(F.col("id") < 4000, F.lit("2024-01-01").cast("date")).otherwise(F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 11).cast("int"))))
+        .withColumn("amount", (F.col("id") % 17 - 8).cast("decimal(18,2)"))
+    )
+    w = Window.partitionBy("key").orderBy("day", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    expected = df.withColumn("t", F.sum("amount").over(w).cast("decimal(28,2)"))
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        got = running_total(df, ["key"], ["day", "id"], "amount", "t")
+        assert got.count() == 5000
+        assert sorted(got.select("id", "t").collect()) == sorted(expected.select("id", "t").collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
