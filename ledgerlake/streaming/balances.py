@@ -8,8 +8,10 @@ that is retried after a failure writes the same table again. Offsets and state
 live under the checkpoint location, so a restarted query resumes where it
 stopped without losing or double-counting lines.
 
-Deduplication state holds every line_id seen; on a cluster use the RocksDB
-state store provider so that state lives on local disk rather than the heap.
+Deduplication state holds every line_id seen, so unless the session names a
+state store provider of its own the query uses the RocksDB provider, which
+keeps state on executor disk (snapshotted to the checkpoint location) rather
+than in the JVM heap.
 """
 
 from __future__ import annotations
@@ -20,6 +22,18 @@ from pyspark.sql import functions as F
 from ledgerlake.functions.money import total
 from ledgerlake.sources.schemas import SCHEMAS
 
+STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
+HEAP_STORE = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state(spark: SparkSession) -> None:
+    """Switch to the RocksDB state store unless another provider was chosen.
+    A query keeps the provider recorded in its checkpoint, so this only
+    affects queries started fresh."""
+    if spark.conf.get(STATE_STORE_CONF, HEAP_STORE) == HEAP_STORE:
+        spark.conf.set(STATE_STORE_CONF, ROCKSDB_STORE)
+
 
 def balances_from_stream(lines: DataFrame, docs: DataFrame) -> DataFrame:
     """Streaming aggregate of counted lines per company and account."""
@@ -47,6 +61,7 @@ def run_account_balances(
 ) -> DataFrame:
     """Consume every journal-line file available under ``lines_path`` and
     return the balances table (debit, credit, balance, line_count, last_date)."""
+    use_disk_state(spark)
     stream = (
         spark.readStream.schema(SCHEMAS["move_lines"])
         .option("maxFilesPerTrigger", files_per_batch)
