@@ -7,6 +7,6 @@ with declared schemas by :mod:`ledgerlake.sources`; reports live in
 live in :mod:`ledgerlake.plans`.
 """
 
-from ledgerlake.sources.ledger import Ledger, read_ledger
+from ledgerlake.sources.ledger import Ledger, read_curated, read_ledger
 
-__all__ = ["Ledger", "read_ledger"]
+__all__ = ["Ledger", "read_curated", "read_ledger"]

@@ -54,10 +54,15 @@ def unique_lines(lines: DataFrame) -> DataFrame:
 
 
 class Ledger:
-    """Bundle of the ledger's DataFrames, addressed by table name."""
+    """Bundle of the ledger's DataFrames, addressed by table name.
 
-    def __init__(self, tables: dict[str, DataFrame]):
+    ``curated`` marks tables already reduced to current documents and unique
+    lines (the output of the curated load): reports then scan them as they
+    are, without a version selection or deduplication in every branch."""
+
+    def __init__(self, tables: dict[str, DataFrame], curated: bool = False):
         self.tables = dict(tables)
+        self.curated = curated
 
     def __getattr__(self, name: str) -> DataFrame:
         tables = self.__dict__.get("tables", {})
@@ -68,6 +73,8 @@ class Ledger:
     @cached_property
     def docs(self) -> DataFrame:
         """Current version of every document."""
+        if self.curated:
+            return self.tables["moves"]
         return current_documents(self.tables["moves"])
 
     def lines_where(self, where: Column | None = None) -> DataFrame:
@@ -75,7 +82,7 @@ class Ledger:
         raw = self.tables["move_lines"]
         if where is not None:
             raw = raw.filter(where)
-        return unique_lines(raw)
+        return raw if self.curated else unique_lines(raw)
 
     @cached_property
     def lines(self) -> DataFrame:
@@ -99,9 +106,17 @@ class Ledger:
         return self.doc_lines(["posted"], where, doc_columns)
 
     def with_tables(self, **tables: DataFrame) -> "Ledger":
-        return Ledger({**self.tables, **tables})
+        return Ledger({**self.tables, **tables}, self.curated)
 
 
 def read_ledger(spark: SparkSession, path: str, tables=TABLES, fmt: str = "parquet") -> Ledger:
     """Scan the ledger tables stored under ``path``."""
     return Ledger({t: scan_table(spark, path, t, fmt) for t in tables})
+
+
+def read_curated(spark: SparkSession, curated_dir: str, tables=TABLES) -> Ledger:
+    """The tables written by the curated load under ``curated_dir`` (one
+    Parquet folder per table), as a ledger whose documents are current and
+    whose lines are unique."""
+    base = curated_dir.rstrip("/")
+    return Ledger({t: spark.read.schema(SCHEMAS[t]).parquet(f"{base}/{t}") for t in tables}, curated=True)

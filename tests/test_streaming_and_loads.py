@@ -49,3 +49,19 @@ def test_curated_load_rerun_is_stable(spark, sf_dir, scratch):
     assert spark.read.parquet(os.path.join(out, "curated", "move_lines")).count() == kept_lines
     counts = {r[0]: r for r in first}
     assert counts["move_lines"][1] == counts["move_lines"][2] + counts["move_lines"][3] + counts["move_lines"][4]
+
+
+def test_reports_over_curated_tables_equal_reports_over_the_extract(spark, sf_dir, scratch):
+    import datetime as dt
+
+    from ledgerlake.operators import balances, vat_books
+    from ledgerlake.sources.ledger import read_curated
+
+    counts = {r["table_name"]: r for r in load_ledger_extract(spark, sf_dir, scratch).collect()}
+    assert counts["moves"]["rows_invalid"] == 0 and counts["move_lines"]["rows_invalid"] == 0
+    raw, curated = read_ledger(spark, sf_dir), read_curated(spark, os.path.join(scratch, "curated"))
+    period = (dt.date(2024, 1, 1), dt.date(2024, 3, 31))
+    for report in (vat_books.purchase_book, vat_books.sales_book, balances.general_ledger_daily):
+        assert sorted(map(str, report(curated, *period).collect())) == sorted(map(str, report(raw, *period).collect()))
+    plan = vat_books.purchase_book(curated, *period)._jdf.queryExecution().optimizedPlan().toString()
+    assert "row_number" not in plan
