@@ -5,8 +5,8 @@ on one day (an opening entry, a bulk load) may hold a large share of them. A
 window partitioned by account, or by account and day, would sort such a group
 on a single task. Both helpers here range-partition the rows on (keys, order)
 instead, so even one key holding most rows is spread evenly over many tasks,
-and fix the partition of every row with a checkpoint to the shared checkpoint
-folder. Each (partition, key) run is then finished locally and corrected by a
+and fix the partition of every row by writing them once as Parquet under the
+shared checkpoint folder. Each (partition, key) run is then finished locally and corrected by a
 tiny aggregate with one row per partition and key: the count (row numbers) or
 total (running totals) of the same key in earlier partitions.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.sources.io import ensure_checkpoint_dir
+from ledgerlake.sources.io import materialize
 
 
 def running_total(
@@ -31,23 +31,23 @@ def running_total(
     """Add ``out`` = cumulative sum of ``value`` per ``keys`` in ``order`` (ROWS
     frame, current row included; ``order`` should be a total order).
 
-    The rows are range-partitioned on (keys, order) and checkpointed, so each
-    row's partition stays fixed if executors are lost. The window then runs per
+    The rows are range-partitioned on (keys, order) and written once under the
+    shared checkpoint folder with their partition id, so each row's partition
+    stays fixed if executors are lost. The window then runs per
     (partition, key) - no group is larger than one range partition - and every
     row adds the total of its key in earlier partitions. The result equals one
     window over ``keys`` ordered by ``order``.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     val = F.col(value) if isinstance(value, str) else value
     # The keys travel as one struct: never null itself and equal when its
     # fields are (nulls included), so the window's partitioning also serves
     # the join that adds the offsets.
-    positioned = (
+    positioned = materialize(
         df.withColumn("_rt_value", val)
         .withColumn("_rt_key", F.struct(*keys))
         .repartitionByRange(*keys, *order)
-        .withColumn("_rt_part", F.spark_partition_id())
-        .checkpoint()
+        .withColumn("_rt_part", F.spark_partition_id()),
+        "running_total",
     )
     within = (
         Window.partitionBy("_rt_part", "_rt_key")
@@ -75,19 +75,18 @@ def number_rows(df: DataFrame, keys: list[str], order: list[str], out: str) -> D
     Skew-proof: the rows are range-partitioned and sorted on (keys, order), so
     even one key holding most rows is spread evenly over many tasks. Each row's
     position comes from ``monotonically_increasing_id`` (consecutive within a
-    sorted partition); the numbered rows are checkpointed to the shared
+    sorted partition); the positioned rows are written once under the shared
     checkpoint folder so positions stay fixed if executors are lost. A row's
     number is its offset within its (partition, key) run plus the count of rows
     of the same key in earlier partitions - a tiny aggregate with one row per
     partition and key. Key columns must not be null.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    positioned = (
+    positioned = materialize(
         df.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumn("_nr_part", F.spark_partition_id())
-        .withColumn("_nr_pos", F.monotonically_increasing_id())
-        .checkpoint()
+        .withColumn("_nr_pos", F.monotonically_increasing_id()),
+        "row_numbers",
     )
     runs = positioned.groupBy("_nr_part", *keys).agg(
         F.min("_nr_pos").alias("_nr_first"), F.count(F.lit(1)).alias("_nr_rows")

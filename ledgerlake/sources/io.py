@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -31,3 +31,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once, write it as Parquet to a fresh folder under the
+    shared checkpoint directory and return the table read back.
+
+    This cuts the lineage like a checkpoint, but the input is computed a
+    single time (an unpersisted ``checkpoint()`` computes it twice) and later
+    reads get column pruning and pushed filters. Values computed from row
+    positions become plain columns, so they stay fixed if executors are lost."""
+    spark = df.sparkSession
+    path = job_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
