@@ -81,7 +81,10 @@ def load_ledger_extract(
         if table == "moves":
             kept = current_documents(valid)
         elif table == "move_lines":
-            kept = unique_lines(valid)
+            # Clustered by company and date (line_id splits a hot day), so each
+            # file covers a date range and period filters skip files and row
+            # groups by their min/max statistics.
+            kept = unique_lines(valid).repartitionByRange("company_id", "date", "line_id")
         else:
             kept = valid
         kept.write.mode("overwrite").parquet(f"{out_dir}/curated/{table}")
