@@ -5,7 +5,7 @@ The expansion walks parent links one level per step as a join between the
 current frontier and the partner table; it stops when a step adds nothing.
 Visited (root, partner) pairs are removed from each new frontier, so a cycle
 cannot repeat rows or loop forever. Every few steps the result is
-checkpointed to the session's checkpoint directory to keep the plan short.
+written once under the shared checkpoint folder to keep the plan short.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import total
-from ledgerlake.sources.io import ensure_checkpoint_dir
+from ledgerlake.sources.io import materialize
 from ledgerlake.sources.ledger import Ledger
 
 CHECKPOINT_EVERY = 4
@@ -26,7 +26,6 @@ def expand_descendants(partners: DataFrame, roots: DataFrame, max_depth: int | N
     links = partners.filter(F.col("parent_id").isNotNull()).select(
         F.col("parent_id").alias("_parent"), F.col("partner_id").alias("_child")
     )
-    ensure_checkpoint_dir(partners.sparkSession)
     members = roots.select(F.col("partner_id").alias("root_id"), "partner_id", F.lit(0).alias("depth")).distinct()
     frontier = members
     depth = 0
@@ -39,12 +38,12 @@ def expand_descendants(partners: DataFrame, roots: DataFrame, max_depth: int | N
             .dropDuplicates(["root_id", "partner_id"])
         )
         if depth % CHECKPOINT_EVERY == 0:
-            step = step.checkpoint()
+            step = materialize(step, "partner_tree_step")
         if step.isEmpty():
             break
         members = members.unionByName(step)
         if depth % CHECKPOINT_EVERY == 0:
-            members = members.checkpoint()
+            members = materialize(members, "partner_tree_members")
         frontier = step
     return members
 

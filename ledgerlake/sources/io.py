@@ -25,14 +25,6 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/ledgerlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint`` write under the configured shared folder."""
-    root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-    return root
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Compute ``df`` once, write it as Parquet to a fresh folder under the
     shared checkpoint directory and return the table read back.
