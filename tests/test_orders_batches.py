@@ -106,3 +106,26 @@ def test_bracket_taxes_last_match_wins(spark):
     ])
     out = {r["order_line_id"]: r["tax_ids"] for r in orders.bracket_taxes(po, ol, br).collect()}
     assert out == {1: [4, 8], 2: None}
+
+
+def test_bracket_ranges_match_at_every_magnitude(spark):
+    # amounts on both sides of zero, at powers of two, at range ends and near the largest money value
+    values = ["-5000.00", "-1024.00", "-1.00", "-0.50", "0.00", "0.01", "0.99", "1.00", "1.01", "2.00", "3.99",
+              "4.00", "1023.99", "1024.00", "2799.99", "2800.00", "1000000000000.00", "9999999999999999.99"]
+    amounts = [Decimal(v) for v in values]
+    pairs = [(amounts[i], amounts[j]) for i in range(len(amounts)) for j in range(i, len(amounts), 3)]
+    brackets = [
+        dict(bracket_id=n, side="purchase", is_active=n % 5 != 0, tax_ids=[n], low=lo, high=hi)
+        for n, (lo, hi) in enumerate(pairs, start=1)
+    ]
+    po = opt(spark, "purchase_orders", [dict(order_id=i, state="purchase", amount_total=a) for i, a in enumerate(amounts)])
+    ol = opt(spark, "order_lines", [dict(order_line_id=i, order_id=i, tax_ids=[0]) for i in range(len(amounts))])
+    br = opt(spark, "tax_brackets", brackets)
+    expected = {}
+    for i, a in enumerate(amounts):
+        hits = [b for b in brackets if b["is_active"] and b["low"] <= a <= b["high"]]
+        expected[i] = [0, max(hits, key=lambda b: b["bracket_id"])["bracket_id"]] if hits else [0]
+    result = orders.bracket_taxes(po, ol, br)
+    assert {r["order_line_id"]: r["tax_ids"] for r in result.collect()} == expected
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert "_band" in plan
