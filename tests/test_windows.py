@@ -49,3 +49,28 @@ def test_running_total_with_one_hot_day_and_null_keys(spark):
         assert sorted(got.select("id", "t").collect()) == sorted(expected.select("id", "t").collect())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def test_one_hot_key_is_spread_over_many_partitions(spark, monkeypatch):
+    import ledgerlake.functions.windows as windows
+
+    written = {}
+    real = windows.materialize
+
+    def keep(df, name):
+        written[name] = real(df, name)
+        return written[name]
+
+    monkeypatch.setattr(windows, "materialize", keep)
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        running_total(skewed(spark), ["key"], ["day", "id"], "amount", "t").count()
+        number_rows(skewed(spark), ["key"], ["day", "id"], "n").count()
+        hot_total = written["running_total"].filter("_rt_key.key = 1").select("_rt_part").distinct().count()
+        hot_rows = written["row_numbers"].filter("key = 1").select("_nr_part").distinct().count()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    # key 1 holds 80% of the rows: it must span most of the 16 range partitions
+    assert hot_total >= 8 and hot_rows >= 8
