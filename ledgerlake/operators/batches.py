@@ -166,12 +166,20 @@ def unassigned_open_bills(batch_lines: DataFrame, docs: DataFrame) -> DataFrame:
         & F.col("payment_state").isin("not_paid", "partial")
     ).select(F.col("move_id").alias("bill_id"), F.col("partner_id"), "due_date", (-F.col("amount_residual_signed")).alias("residual"))
     candidates = batch_lines.select("batch_line_id", "batch_id", "partner_id").join(open_bills, "partner_id")
-    taken = batch_lines.select(
-        F.col("batch_line_id").alias("other_line"), "batch_id", F.explode(F.array_distinct("bill_ids")).alias("bill_id")
+    # One row per (batch, bill) named by any line: how many lines name it and,
+    # when only one does, which. A bill is free for a line when no line names
+    # it or the only line naming it is that line itself.
+    taken = (
+        batch_lines.filter(F.col("batch_line_id").isNotNull())
+        .select("batch_line_id", "batch_id", F.explode(F.array_distinct("bill_ids")).alias("bill_id"))
+        .groupBy("batch_id", "bill_id")
+        .agg(F.countDistinct("batch_line_id").alias("naming_lines"), F.min("batch_line_id").alias("naming_line"))
     )
-    on_other_line = (
-        candidates.join(taken, ["batch_id", "bill_id"])
-        .filter(F.col("other_line") != F.col("batch_line_id"))
-        .select("batch_line_id", "bill_id")
+    return (
+        candidates.join(taken, ["batch_id", "bill_id"], "left")
+        .filter(
+            F.col("naming_lines").isNull()
+            | ((F.col("naming_lines") == 1) & (F.col("naming_line") == F.col("batch_line_id")))
+        )
+        .select(*candidates.columns)
     )
-    return candidates.join(on_other_line, ["batch_line_id", "bill_id"], "left_anti")
