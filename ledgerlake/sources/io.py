@@ -37,3 +37,30 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = job_folder(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+class Scratch:
+    """Stored intermediates of one computation, deleted when its ``with`` block ends.
+
+    Nothing that outlives the block may still read them: its results are collected or
+    stored by then. A table that a returned DataFrame reads goes through
+    ``materialize`` instead."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self.folders = spark, []
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __call__(self, df: DataFrame, name: str) -> DataFrame:
+        path = job_folder(self.spark, name)
+        self.folders.append(path)
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
+    def __exit__(self, *error) -> None:
+        jvm = self.spark.sparkContext._jvm
+        for folder in self.folders:
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self.folders = []
