@@ -142,7 +142,7 @@ def frequent_contexts(grams: DataFrame, order: int, min_share: float):
         contexts.join(whole, "group")
         .where(F.col("total") >= F.col("whole") * min_share)
         .select("group", "length", "context", F.inline("after"))
-        .toPandas()
+        .toArrow().to_pandas()
     )
 
 

@@ -58,7 +58,7 @@ def _frequent_shingles(df: DataFrame, text_col: str, words: int):
 
     least = max(3.0, df.count() * FREQUENT_SHARE)
     counts = df.select(F.col(text_col).cast("string")).mapInArrow(run, "shingle long, n long")
-    found = counts.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas()
+    found = counts.groupBy("shingle").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow().to_pandas()
     order = np.argsort(found["shingle"].to_numpy())
     return found["shingle"].to_numpy(np.int64)[order], found["n"].to_numpy(np.int64)[order]
 
@@ -103,7 +103,7 @@ def _sets_of(df: DataFrame, id_col: str, text_col: str, words: int, wanted: Data
     slot = F.col("_set").bitwiseXOR(F.coalesce("doc", F.lit(0))).bitwiseAND(FILTER_BITS - 1)
     found = wanted.select(slot.alias("slot")).select(
         F.shiftright("slot", 5).alias("at"), F.expr("shiftleft(1L, cast(slot & 31 AS int))").alias("bit"))
-    found = found.groupBy("at").agg(F.bit_or("bit").alias("bits")).toPandas()  # FILTER_BITS / 32 rows at most
+    found = found.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow().to_pandas()  # FILTER_BITS / 32 rows at most
     bits = np.zeros(FILTER_BITS // 32, np.int64)
     bits[found["at"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
     shared = df.sparkSession.sparkContext.broadcast(bits.astype(np.uint32))

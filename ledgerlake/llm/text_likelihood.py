@@ -78,7 +78,7 @@ def score_texts(df: DataFrame, learn_from: Column, text_col: str = "text", order
     words = materialize(count_words(training, text_col), "word-counts")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     frequent = F.col("n") >= total * FREQUENT_SHARE
-    known = words.where(frequent).orderBy("word").toPandas()
+    known = words.where(frequent).orderBy("word").toArrow().to_pandas()
     texts = training.select(F.col(text_col).alias("text"), F.lit("all").alias("part"))
     with Scratch(spark) as store:
         grams = store(count_grams(texts, "text", "part", order, word_bytes), "text-grams")

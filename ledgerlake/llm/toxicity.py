@@ -101,8 +101,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, fit_rows: int = 20_000
         sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
         bad, good = sizes.get(1, 0), sizes.get(0, 0)
 
-        counts = _feature_counts(sample, True, None).where(F.col("n") >= 4).toPandas().sort_values("feature")
-        clean = _feature_counts(sample, False, counts["feature"].to_numpy()).toPandas()
+        counts = _feature_counts(sample, True, None).where(F.col("n") >= 4).toArrow().to_pandas().sort_values("feature")
+        clean = _feature_counts(sample, False, counts["feature"].to_numpy()).toArrow().to_pandas()
         counts = counts.merge(clean, "left", "feature", suffixes=("", "_clean")).fillna({"n_clean": 0})
         t, c = counts["n"].to_numpy(float), counts["n_clean"].to_numpy(float)
         share = bad / max(bad + good, 1)
@@ -111,7 +111,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, fit_rows: int = 20_000
         known = counts["feature"].to_numpy(np.int64)[(evidence >= EVIDENCE) & (excess >= EXCESS)]
 
         few = [sample.where(F.col("toxic") == k).orderBy(F.xxhash64("doc_id", F.lit(1)), "text").limit(field_rows).select("text", "toxic") for k in (1, 0)]
-        rows = few[0].union(few[1]).toPandas()
+        rows = few[0].union(few[1]).toArrow().to_pandas()
     tokens = Tokens(pa.array(rows["text"], pa.string()))
     features = tokens.features(known)
     toxic = (features < len(known)).any(1) & (rows["toxic"].to_numpy(np.int64)[tokens.text_of] == 1)
