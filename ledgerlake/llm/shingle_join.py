@@ -130,14 +130,17 @@ def _sets_of(df: DataFrame, id_col: str, text_col: str, words: int, wanted: Data
     return texts.mapInArrow(run, "_set long, shingles array<long>").join(wanted.select("_set"), "_set", "leftsemi").dropDuplicates(["_set"])
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets overlap enough."""
+def _links(store: Scratch, df: DataFrame, id_col: str, text_col: str, words: int, classes: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets overlap enough, as a stored table."""
+    pairs = store(pairs.distinct(), "pairs")
+    members = pairs.select(F.explode(F.array("a", "b")).alias("_set")).distinct()
+    sets = store(_sets_of(df, id_col, text_col, words, store(classes.join(members, "_set", "leftsemi"), "pair-members")), "pair-sets")
     left = sets.select(F.col("_set").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("_set").alias("b"), F.col("shingles").alias("of_b"))
     overlap = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - F.col("overlap")
-    return (pairs.join(left, "a").join(right, "b").withColumn("overlap", overlap)
-            .where(F.lit(100) * F.col("overlap") >= F.lit(percent) * union).select("a", "b"))
+    found = (pairs.join(left, "a").join(right, "b").select("a", "b", overlap.alias("overlap"), F.size("of_a").alias("n"), F.size("of_b").alias("m"))
+             .where(F.lit(100) * F.col("overlap") >= F.lit(percent) * (F.col("n") + F.col("m") - F.col("overlap"))))
+    return store(found.select("a", "b"), "pair-links")
 
 
 def _room(percent: int, n: str, at: str, m: str, m_at: str) -> Column:
@@ -179,16 +182,16 @@ def similar_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
             .where("texts > 1")
         )
         entries = store(entries.select("_set", "n", "at", "shingle", "hub"), "shingle-columns")
-        sets = store(_sets_of(df, id_col, text_col, words, classes.join(entries.select("_set").distinct(), "_set", "leftsemi")), "candidate-sets")
 
         to_hub = entries.where(F.col("_set") != F.col("hub._set")).where(_room(percent, "n", "at", "hub.n", "hub.at"))
-        hub_links = store(_links(to_hub.select(F.col("_set").alias("a"), F.col("hub._set").alias("b")).distinct(), sets, percent), "hub-links")
+        links = lambda pairs: _links(store, df, id_col, text_col, words, classes, pairs, percent)
+        hub_links = links(to_hub.select(F.col("_set").alias("a"), F.col("hub._set").alias("b")))
         parts = connected_components(hub_links).withColumnsRenamed({"node": "_set"})
         entries = store(entries.drop("hub").join(parts, "_set", "left").withColumn("component", F.coalesce("component", "_set")), "shingle-columns")
         x, y = entries.alias("x"), entries.alias("y")
         rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x._set") < F.col("y._set")) & (F.col("x.component") != F.col("y.component"))
                       & _room(percent, "x.n", "x.at", "y.n", "y.at"))
-        rest_links = _links(rest.select(F.col("x._set").alias("a"), F.col("y._set").alias("b")).distinct(), sets, percent)
+        rest_links = links(rest.select(F.col("x._set").alias("a"), F.col("y._set").alias("b")))
         parts = connected_components(hub_links.union(rest_links)).withColumnsRenamed({"node": "_set"})
 
     named = classes.join(parts, "_set", "left").withColumn("component", F.coalesce("component", "_set"))
