@@ -7,8 +7,8 @@ columns, dealt out by shingle, and leaves out what cannot matter:
 * Equal sets are one row of the matrix.
 * Shingles stand in one order for all texts, the frequent ones last. Two texts
   above the threshold share one of the first few, so only those columns multiply.
-* A pair is dropped as soon as the sizes of both sets and the place of the shared
-  shingle leave too little room for the overlap that the threshold asks for.
+* A pair is dropped if the sizes of both sets, the place of a shared shingle and the
+  overlap within the first columns leave too little room for the threshold.
 * Each column first meets its most central text alone. Texts that this links need
   no comparison among themselves; the rest of the product pairs only texts of
   different components. A group of near copies thus costs about one pair each.
@@ -151,6 +151,19 @@ def _room(percent: int, n: str, at: str, m: str, m_at: str) -> Column:
         f"{100 + percent} * least({n} - {at}, {m} - {m_at}) >= {percent} * ({n} + {m})")
 
 
+def _candidates(pairs: DataFrame, heads: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose first shingles overlap enough for their sizes.
+
+    The set whose first shingles end earlier in the common order has at most
+    ``percent`` hundredths of its size left to share."""
+    pairs = pairs.distinct()
+    for side, n in (("a", "n"), ("b", "m")):
+        pairs = pairs.join(heads.select(F.col("_set").alias(side), F.col("n_shingles").alias(n), F.col("_first").alias(f"of_{side}")), side)
+    left = F.ceil(F.lit(percent) * F.greatest("n", "m") / 100) - 1
+    need = F.lit(percent) * (F.col("n") + F.col("m")) / (100 + percent) - left
+    return pairs.where(F.size(F.array_intersect("of_a", "of_b")) + 1e-6 >= need).select("a", "b")
+
+
 def similar_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 4, percent: int = 85,
                       keep_text: bool = True) -> DataFrame:
     """Link texts whose sets of ``words``-word shingles have a Jaccard similarity of
@@ -175,24 +188,24 @@ def similar_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     with Scratch(df.sparkSession) as store:
         column = Window.partitionBy("shingle")
+        heads = store(found.join(classes.select("_row"), "_row", "leftsemi").select("_set", "n_shingles", "_first"), "first-shingles")
         entries = (
-            found.join(classes.select("_row"), "_row", "leftsemi")
-            .select("_set", F.col("n_shingles").alias("n"), F.posexplode("_first").alias("at", "shingle"))
+            heads.select("_set", F.col("n_shingles").alias("n"), F.posexplode("_first").alias("at", "shingle"))
             .withColumns({"texts": F.count("*").over(column), "hub": F.min(F.struct("at", "_set", "n")).over(column)})
             .where("texts > 1")
         )
         entries = store(entries.select("_set", "n", "at", "shingle", "hub"), "shingle-columns")
 
-        to_hub = entries.where(F.col("_set") != F.col("hub._set")).where(_room(percent, "n", "at", "hub.n", "hub.at"))
         links = lambda pairs: _links(store, df, id_col, text_col, words, classes, pairs, percent)
-        hub_links = links(to_hub.select(F.col("_set").alias("a"), F.col("hub._set").alias("b")))
-        parts = connected_components(hub_links).withColumnsRenamed({"node": "_set"})
+        to_hub = entries.where((F.col("_set") != F.col("hub._set")) & _room(percent, "n", "at", "hub.n", "hub.at"))
+        hub_links = links(_candidates(to_hub.select(F.col("_set").alias("a"), F.col("hub._set").alias("b")), heads, percent))
+        parts = connected_components(hub_links).withColumnRenamed("node", "_set")
         entries = store(entries.drop("hub").join(parts, "_set", "left").withColumn("component", F.coalesce("component", "_set")), "shingle-columns")
         x, y = entries.alias("x"), entries.alias("y")
-        rest = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x._set") < F.col("y._set")) & (F.col("x.component") != F.col("y.component"))
-                      & _room(percent, "x.n", "x.at", "y.n", "y.at"))
-        rest_links = links(rest.select(F.col("x._set").alias("a"), F.col("y._set").alias("b")))
-        parts = connected_components(hub_links.union(rest_links)).withColumnsRenamed({"node": "_set"})
+        apart = F.expr("x.shingle = y.shingle AND x._set < y._set AND x.component <> y.component")
+        rest = x.join(y, apart & _room(percent, "x.n", "x.at", "y.n", "y.at"))
+        rest_links = links(_candidates(rest.select(F.col("x._set").alias("a"), F.col("y._set").alias("b")), heads, percent))
+        parts = connected_components(hub_links.union(rest_links)).withColumnRenamed("node", "_set")
 
     named = classes.join(parts, "_set", "left").withColumn("component", F.coalesce("component", "_set"))
     first = named.groupBy("component").agg(F.min(F.struct(F.col("doc").isNull(), "doc", "_row")).alias("first"))
