@@ -79,22 +79,23 @@ def number_rows(df: DataFrame, keys: list[str], order: list[str], out: str) -> D
     checkpoint folder so positions stay fixed if executors are lost. A row's
     number is its offset within its (partition, key) run plus the count of rows
     of the same key in earlier partitions - a tiny aggregate with one row per
-    partition and key. Key columns must not be null.
+    partition and key. Null is a key value like any other.
     """
     positioned = materialize(
         df.repartitionByRange(*keys, *order)
         .sortWithinPartitions(*keys, *order)
         .withColumn("_nr_part", F.spark_partition_id())
-        .withColumn("_nr_pos", F.monotonically_increasing_id()),
+        .withColumn("_nr_pos", F.monotonically_increasing_id())
+        .withColumn("_nr_key", F.struct(*keys)),  # one struct, so that null keys join too
         "row_numbers",
     )
-    runs = positioned.groupBy("_nr_part", *keys).agg(
+    runs = positioned.groupBy("_nr_part", "_nr_key").agg(
         F.min("_nr_pos").alias("_nr_first"), F.count(F.lit(1)).alias("_nr_rows")
     )
-    earlier = Window.partitionBy(*keys).orderBy("_nr_part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_nr_key").orderBy("_nr_part").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("_nr_before", F.coalesce(F.sum("_nr_rows").over(earlier), F.lit(0))).drop("_nr_rows")
     return (
-        positioned.join(runs, ["_nr_part", *keys])
+        positioned.join(runs, ["_nr_part", "_nr_key"])
         .withColumn(out, (F.col("_nr_before") + F.col("_nr_pos") - F.col("_nr_first") + 1).cast("bigint"))
-        .drop("_nr_part", "_nr_pos", "_nr_first", "_nr_before")
+        .drop("_nr_part", "_nr_key", "_nr_pos", "_nr_first", "_nr_before")
     )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import total
+from ledgerlake.sources.io import read_stored
 from ledgerlake.sources.ledger import Ledger
 
 
@@ -100,15 +101,9 @@ def capitalization_entries(L: Ledger, entry_date: dt.date) -> DataFrame:
 def append_entries(spark: SparkSession, new: DataFrame, path: str, key: list[str]) -> DataFrame:
     """Append rows whose key is not stored yet at ``path`` (Parquet) and return
     the stored table. Rerunning with the same rows adds nothing."""
-    try:
-        stored = spark.read.parquet(path)
-        fresh = new.join(stored.select(*key), key, "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        fresh = new
-    fresh.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    stored = read_stored(spark, path, new.schema)
+    new.join(stored.select(*key), key, "left_anti").write.mode("append").parquet(path)
+    return read_stored(spark, path, new.schema)
 
 
 def mark_capitalized_paid(docs: DataFrame, entries: DataFrame) -> DataFrame:

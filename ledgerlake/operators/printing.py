@@ -179,6 +179,7 @@ def write_transfer_file(spark: SparkSession, rows: DataFrame, out_dir: str) -> D
             "bill", "amount_again", "journal"]
     (
         rows.select(*[F.col(c).cast("string").alias(h) for c, h in zip(cols, TRANSFER_HEADER)], "batch_id")
+        .repartition("batch_id")  # one file for each batch
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")

@@ -4,11 +4,12 @@ records, with their standard parameters."""
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import audits, costs, derivations, partners, payments, projects
-from ledgerlake.sources.io import job_folder
+from ledgerlake.sources.io import checkpoint_root
 from ledgerlake.sources.ledger import read_ledger
 
 Q1_2024 = (dt.date(2024, 1, 1), dt.date(2024, 3, 31))
@@ -138,9 +139,12 @@ def capitalizable_bills(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capitalization_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Generate the entries and persist them under the checkpoint directory;
-    returns the stored entries read back."""
-    entries = derivations.capitalization_entries(read_ledger(spark, data_dir), dt.date(2025, 12, 31))
-    return derivations.append_entries(
-        spark, entries, job_folder(spark, "capitalization_entries"), ["bill_move_id", "side"]
-    )
+    """Generate the entries, add the new ones to the table kept for ``data_dir`` under
+    the checkpoint directory, store the documents with the capitalized bills marked as
+    paid beside it, and return the stored entries."""
+    L = read_ledger(spark, data_dir)
+    store = f"{checkpoint_root(spark)}/ledgerlake/capitalization/{hashlib.sha256(data_dir.encode()).hexdigest()}"
+    entries = derivations.append_entries(
+        spark, derivations.capitalization_entries(L, dt.date(2025, 12, 31)), f"{store}/entries", ["bill_move_id", "side"])
+    derivations.mark_capitalized_paid(L.docs, entries).write.mode("overwrite").parquet(f"{store}/documents")
+    return entries

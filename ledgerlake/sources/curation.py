@@ -4,22 +4,20 @@
   quarantines invalid rows with a reason, keeps the latest version of each
   document and one copy of each line, and writes the curated tables. Writes
   overwrite, so running twice on the same delivery gives the same tables.
-* :func:`upsert_documents` keeps an append-only log of document deliveries;
-  the current documents table is the latest version per move_id over the log.
-  Replays and reordering cannot change it, and a stopped run leaves no
-  half-visible delivery (Spark only publishes files on job commit).
+* :func:`upsert_documents` merges document deliveries into a stored table with one
+  row per move_id. Replays and reordering cannot change it, and a stopped run leaves
+  the table as it was.
 * :func:`append_lines` appends delivered journal lines whose line_id is not
   stored yet, into a table partitioned by company and month.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlake.sources.io import read_stored
 from ledgerlake.sources.ledger import current_documents, scan_table, unique_lines
 from ledgerlake.sources.schemas import SCHEMAS, TABLES
 
@@ -121,79 +119,55 @@ def load_ledger_extract(
     )
 
 
-def delivery_id(rows: DataFrame) -> str:
-    """Content fingerprint of a delivery: order-independent sum of row hashes
-    and the row count, computed by one distributed aggregate."""
-    h = rows.agg(
-        F.sum(F.xxhash64(*rows.columns).cast("decimal(38,0)")).alias("h"), F.count(F.lit(1)).alias("n")
-    ).first()
-    return hashlib.sha1(f"{h['h']}:{h['n']}".encode()).hexdigest()[:16]
-
+def _committed_version(spark: SparkSession, store: str) -> int:
+    """The newest fully written version of a store; 0 if there is none."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(f"{store}/committed")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return max([int(f.getPath().getName()) for f in fs.listStatus(path)], default=0) if fs.exists(path) else 0
 
-def _log_path(store: str) -> str:
-    return f"{store}/log"
 
+def _commit_version(spark: SparkSession, store: str, version: int) -> None:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{store}/committed/{version}")
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path).close()
 
-def _read_log(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:
-    """All fully written deliveries of the log (an unfinished one is ignored)."""
-    paths = [f"{_log_path(store)}/delivery={d}" for d in sorted(_delivered(spark, store))]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
 
+def upsert_documents(spark: SparkSession, delivery: DataFrame, store: str) -> DataFrame:
+    """Merge one delivery of document rows into the stored table, which has one row
+    per move_id, the latest by write_date; return that table.
 
-def _delivered(spark: SparkSession, store: str) -> set[str]:
-    """Deliveries fully written to the log (their folder has a success marker)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(_log_path(store))
-    fs = path.getFileSystem(conf)
-    if not fs.exists(path):
-        return set()
-    done = set()
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("delivery=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.add(name.split("=", 1)[1])
-    return done
-
-
-def upsert_documents(spark: SparkSession, delivery: DataFrame, store: str, name: str | None = None) -> DataFrame:
-    """Merge one delivery of document rows into the store; return the current
-    documents table (latest write_date per move_id).
-
-    Each delivery is written once under its id; a replay is skipped, and even a
-    replay under another id leaves the current table unchanged.
-    """
-    name = name or delivery_id(delivery)
-    if name not in _delivered(spark, store):
-        delivery.write.mode("overwrite").parquet(f"{_log_path(store)}/delivery={name}")
+    The merged table is written as a new version and then committed by a record of
+    its own. A run that stops halfway leaves the version before in force, and its
+    successor writes the same version again. Merging a delivery twice, or deliveries
+    in another order, gives the same table. Only one run may merge into a store at a
+    time. Earlier versions stay for readers; drop them when none needs them."""
+    version = _committed_version(spark, store) + 1
+    merged = current_documents(current_document_table(spark, store).unionByName(delivery.select(*SCHEMAS["moves"].fieldNames())))
+    merged.write.mode("overwrite").parquet(f"{store}/version={version}")
+    _commit_version(spark, store, version)
     return current_document_table(spark, store)
 
 
 def current_document_table(spark: SparkSession, store: str) -> DataFrame:
-    log = _read_log(spark, store, SCHEMAS["moves"])
-    return current_documents(log.select(*SCHEMAS["moves"].fieldNames()))
+    """The stored documents as of the last committed merge."""
+    return read_stored(spark, f"{store}/version={_committed_version(spark, store)}", SCHEMAS["moves"])
 
 
 def append_lines(spark: SparkSession, delivery: DataFrame, store: str) -> DataFrame:
     """Append delivered lines whose line_id is not stored yet; return the
     stored table. The table is partitioned by company_id and month."""
     fresh = unique_lines(delivery).withColumn("month", F.trunc("date", "month"))
-    try:
-        stored = spark.read.parquet(store)
-        touched = fresh.select("company_id", "month").distinct()
-        stored_ids = stored.join(touched, ["company_id", "month"], "left_semi").select("line_id")
-        fresh = fresh.join(stored_ids, "line_id", "left_anti")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
+    stored = read_stored(spark, store, fresh.schema)
+    touched = fresh.select("company_id", "month").distinct()
+    same_month = (F.col("s.company_id").eqNullSafe(F.col("t.company_id"))) & (F.col("s.month").eqNullSafe(F.col("t.month")))
+    stored_ids = stored.alias("s").join(touched.alias("t"), same_month, "left_semi").select("line_id")
+    fresh = fresh.join(stored_ids, "line_id", "left_anti")
     fresh.write.mode("append").partitionBy("company_id", "month").parquet(store)
     return stored_lines(spark, store)
 
 
 def stored_lines(spark: SparkSession, store: str) -> DataFrame:
-    """The stored lines with their declared types (partition columns are read
-    back from folder names, so they are cast to their declared type)."""
-    stored = spark.read.parquet(store)
-    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS["move_lines"].fields])
+    """The stored lines in their declared columns."""
+    lines = SCHEMAS["move_lines"]
+    stored = read_stored(spark, store, T.StructType([*lines.fields, T.StructField("month", T.DateType())]))
+    return stored.select(*lines.fieldNames())

@@ -1,11 +1,12 @@
 """Running account balances from journal lines arriving as a stream.
 
-The stream drops re-delivered lines by line_id (streaming state), keeps lines
-of posted documents through a stream-static join with the current documents,
-and aggregates debit, credit, line count and last date per account. Each
-micro-batch replaces the balances table with the aggregate state, so a batch
-that is retried after a failure writes the same table again. Offsets and state
-live under the checkpoint location, so a restarted query resumes where it
+The stream drops re-delivered lines by line_id (streaming state) and keeps debit,
+credit, line count and last date per document and account. Every run then joins
+those sums to the current documents and adds up the posted ones, so lines that came
+while their document was a draft count once it is posted, and stop counting when it
+is cancelled. Each micro-batch replaces the stored sums with the aggregate state, so
+a batch that is retried after a failure writes the same table again. Offsets and
+state live under the checkpoint location, so a restarted query resumes where it
 stopped without losing or double-counting lines.
 
 Deduplication state holds every line_id seen, so unless the session names a
@@ -20,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import total
+from ledgerlake.sources.io import read_stored
 from ledgerlake.sources.schemas import SCHEMAS
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -35,19 +37,34 @@ def use_disk_state(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_CONF, ROCKSDB_STORE)
 
 
-def balances_from_stream(lines: DataFrame, docs: DataFrame) -> DataFrame:
-    """Streaming aggregate of counted lines per company and account."""
-    posted = docs.filter(F.col("state") == "posted").select("move_id")
-    counted = (
+def sums_from_stream(lines: DataFrame) -> DataFrame:
+    """Streaming aggregate of lines per document, company and account."""
+    return (
         lines.select("line_id", "move_id", "company_id", "account_id", "date", "debit", "credit")
         .dropDuplicates(["line_id"])
-        .join(posted, "move_id")
+        .groupBy("move_id", "company_id", "account_id")
+        .agg(
+            total("debit").alias("debit"),
+            total("credit").alias("credit"),
+            F.count(F.lit(1)).alias("line_count"),
+            F.max("date").alias("last_date"),
+        )
     )
-    return counted.groupBy("company_id", "account_id").agg(
-        total("debit").alias("debit"),
-        total("credit").alias("credit"),
-        F.count(F.lit(1)).alias("line_count"),
-        F.max("date").alias("last_date"),
+
+
+def posted_balances(sums: DataFrame, docs: DataFrame) -> DataFrame:
+    """Balances per company and account over the posted documents."""
+    posted = docs.filter(F.col("state") == "posted").select("move_id")
+    return (
+        sums.join(posted, "move_id")
+        .groupBy("company_id", "account_id")
+        .agg(
+            total("debit").alias("debit"),
+            total("credit").alias("credit"),
+            (total("debit") - total("credit")).cast("decimal(28,2)").alias("balance"),
+            F.sum("line_count").alias("line_count"),
+            F.max("last_date").alias("last_date"),
+        )
     )
 
 
@@ -57,7 +74,7 @@ def run_account_balances(
     docs: DataFrame,
     table_path: str,
     checkpoint_path: str,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
 ) -> DataFrame:
     """Consume every journal-line file available under ``lines_path`` and
     return the balances table (debit, credit, balance, line_count, last_date)."""
@@ -68,28 +85,19 @@ def run_account_balances(
         .parquet(lines_path)
     )
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.select(
-                "company_id",
-                "account_id",
-                "debit",
-                "credit",
-                (F.col("debit") - F.col("credit")).cast("decimal(28,2)").alias("balance"),
-                "line_count",
-                "last_date",
-            )
-            .write.mode("overwrite")
-            .parquet(table_path)
-        )
+    sums_path = f"{table_path}-by-document"
+    sums = sums_from_stream(stream)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(sums_path)
 
     query = (
-        balances_from_stream(stream, docs)
-        .writeStream.outputMode("complete")
-        .foreachBatch(publish)
+        sums.writeStream.outputMode("complete")
+        .foreachBatch(store)
         .option("checkpointLocation", checkpoint_path)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    posted_balances(read_stored(spark, sums_path, sums.schema), docs).write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)

@@ -5,10 +5,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     builder = (
@@ -32,7 +28,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf_dir():
-    return os.path.join(data_root(), "sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture()
