@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlake.llm import chain
-from ledgerlake.llm.texts import Hasher, Texts, add_text_columns, runs
+from ledgerlake.llm.texts import Hasher, Texts, add_text_columns, mix, runs
 from ledgerlake.sources.io import Scratch
 
 #: Bytes of tokens: ASCII letters and all bytes of other characters.
@@ -77,16 +77,18 @@ def _feature_counts(sample: DataFrame, toxic: bool, known: np.ndarray | None) ->
                 tokens = Tokens(part.column(0))
                 words = np.concatenate([[0], tokens.hashes[:, -1], [0]])
                 around = words[:-2] * 31 + words[2:]
-                rows, columns = (np.nonzero(np.isin(tokens.hashes, known)) if known is not None else np.indices(tokens.hashes.shape).reshape(2, -1))
-                found = np.stack([tokens.text_of[rows], tokens.hashes[rows, columns]])
-                _, at = np.unique(found, axis=1, return_index=True) if found.size else (None, np.zeros(0, int))
-                yield pa.RecordBatch.from_arrays([pa.array(found[1][at]), pa.array(around[rows[at]])], names=["feature", "around"])
+                wanted = np.ones(tokens.hashes.shape, bool) if known is None else tokens.features(known) < len(known)
+                rows, columns = np.nonzero(wanted)
+                found = tokens.hashes[rows, columns]
+                # one row for each text and feature
+                _, at = np.unique(mix(found.view(np.uint64) + tokens.text_of[rows].astype(np.uint64)), return_index=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found[at]), pa.array(around[rows[at]])], names=["feature", "around"])
 
     rows = sample.where(F.col("toxic") == int(toxic)).select("text").mapInArrow(run, "feature long, around long")
     return (rows.distinct() if toxic else rows).groupBy("feature").agg(F.count("*").alias("n"))
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, fit_rows: int = 20_000, field_rows: int = 1_500) -> ToxicityModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, fit_rows: int = 20_000, field_rows: int = 400) -> ToxicityModel:
     """Learn from ``documents`` (doc_id, text) and ``labels`` (doc_id, toxic 0 or 1).
 
     About ``fit_rows`` labelled rows, chosen by a hash of the id, show which features
