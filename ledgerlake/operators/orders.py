@@ -10,7 +10,7 @@ order line before it meets another table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import magnitude_band, magnitude_bands, total
@@ -61,9 +61,17 @@ def order_invoice_status(orders: DataFrame, order_lines: DataFrame, links: DataF
     return out.select("order_id", status.alias("invoice_status"))
 
 
-def order_qty_to_invoice(orders: DataFrame, order_lines: DataFrame, links: DataFrame, docs: DataFrame) -> DataFrame:
+def order_qty_to_invoice(
+    orders: DataFrame, order_lines: DataFrame, links: DataFrame, docs: DataFrame, by_receipt: Column | None = None
+) -> DataFrame:
     """Per order line: ordered quantity less net billed quantity (refunds
-    subtract, cancelled documents are ignored); 0 unless the order is confirmed."""
+    subtract, cancelled documents are ignored); 0 unless the order is confirmed.
+
+    Lines where the condition ``by_receipt`` holds are billed by what was
+    received (``qty_received``, null: nothing yet) instead of what was ordered."""
+    due = F.col("quantity")
+    if by_receipt is not None:
+        due = F.when(by_receipt, F.coalesce("qty_received", F.lit(0))).otherwise(due)
     signs = docs.filter(F.col("move_type").isin("in_invoice", "in_refund") & (F.col("state") != "cancel")).select(
         "move_id", F.when(F.col("move_type") == "in_refund", F.lit(-1)).otherwise(F.lit(1)).alias("sign")
     )
@@ -73,13 +81,13 @@ def order_qty_to_invoice(orders: DataFrame, order_lines: DataFrame, links: DataF
         .agg(F.sum(F.col("quantity") * F.col("sign")).alias("billed"))
     )
     return (
-        order_lines.select("order_line_id", "order_id", "quantity")
+        order_lines.select("order_line_id", "order_id", due.alias("due"))
         .join(orders.select("order_id", "state"), "order_id")
         .join(billed, "order_line_id", "left")
         .select(
             "order_line_id",
             "order_id",
-            F.when(F.col("state").isin(*CONFIRMED), F.col("quantity") - F.coalesce("billed", F.lit(0)))
+            F.when(F.col("state").isin(*CONFIRMED), F.col("due") - F.coalesce("billed", F.lit(0)))
             .otherwise(F.lit(0))
             .cast("decimal(18,4)")
             .alias("qty_to_invoice"),
@@ -142,7 +150,7 @@ def order_field_changes(
 def costs_by_order(L: Ledger, orders: DataFrame, order_lines: DataFrame) -> DataFrame:
     """Cost report by purchase order: product lines of confirmed orders that
     are not petty cash, together with the lines of posted petty-cash bills
-    (refunds negated), less the income-tax withholding item; ``source`` tells
+    that name a receipt (refunds negated), less the income-tax withholding item; ``source`` tells
     them apart and ids are unique within a source."""
     products = L.products.select("product_id", F.col("code").alias("product_code"))
     partners = L.partners.select("partner_id", "vat")
@@ -168,7 +176,7 @@ def costs_by_order(L: Ledger, orders: DataFrame, order_lines: DataFrame) -> Data
     ).select("move_id", "move_type", F.col("partner_id").alias("doc_partner"), F.col("project_id").alias("doc_project"))
     receipts = L.receipts.select("receipt_id", F.col("date").alias("receipt_date"))
     petty = (
-        L.lines_where(F.col("display_type") == "product")
+        L.lines_where((F.col("display_type") == "product") & F.col("receipt_id").isNotNull())
         .join(docs, "move_id")
         .join(products, "product_id", "left")
         .filter(~F.coalesce(F.col("product_code") == WITHHOLDING_PRODUCT_CODE, F.lit(False)))

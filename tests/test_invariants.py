@@ -42,6 +42,8 @@ def test_purchase_book_summary_equals_detail(L):
     assert summary["total"]["net"] == sum(sums[k] for k in vat_books.PURCHASE_KINDS)
     documents = vat_books.purchase_book_summary(book).filter("section = 'documents'").first()["documents"]
     assert documents == book.count()
+    small = vat_books.purchase_book_summary(book).filter("section = 'small_taxpayer_base'").first()["documents"]
+    assert small == book.filter("small_taxpayer").count()
 
 
 def test_sales_book_rows_add_up(L):
@@ -59,6 +61,17 @@ def test_sales_book_rows_add_up(L):
     assert diff.filter(F.abs("d") > F.col("n") * 0.02).count() == 0
 
 
+def test_sales_book_summary_counts_each_amount_once(L):
+    book = vat_books.sales_book(L, *PERIOD)
+    rows = {(r["section"], r["name"]): r for r in vat_books.sales_book_summary(book).collect()}
+    kinds = [rows["kind", k] for k in vat_books.SALES_KINDS]
+    assert all(r["exempt"] + r["net"] + r["vat"] == r["total"] for r in kinds)
+    for part in ("exempt", "net", "vat", "total"):
+        assert rows["kind", "total"][part] == sum(r[part] for r in kinds)
+    assert rows["kind", "total"]["vat"] == rows["overall", "all"]["vat"] > 0
+    assert rows["kind", "export"]["exempt"] == book.agg(F.sum("export_net")).first()[0]
+
+
 def test_number_book_rows_are_dense(L):
     numbered = vat_books.number_book_rows(vat_books.purchase_book(L, *PERIOD))
     stats = numbered.groupBy("company_id", "period").agg(

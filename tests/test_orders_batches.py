@@ -5,6 +5,8 @@ import datetime as dt
 from decimal import Decimal
 
 from builders import D, ledger, move
+from pyspark.sql import functions as F
+
 from ledgerlake.operators import batches, orders
 from ledgerlake.sources.schemas import OPTIONAL_SCHEMAS
 
@@ -95,6 +97,14 @@ def test_quantity_left_nets_refunds(spark):
     assert left == {1: Decimal("1.0000"), 2: Decimal("0.0000")}
 
 
+def test_quantity_left_by_receipt(spark):
+    L, po, ol, links = order_case(spark, 40)
+    received = ol.withColumn("qty_received", F.when(F.col("order_line_id") == 1, F.lit(Decimal("0.2500"))).cast("decimal(18,4)"))
+    for by_receipt, left in ((F.lit(True), "0.2500"), (F.col("order_line_id") == 2, "1.0000")):
+        out = orders.order_qty_to_invoice(po, received, links, L.docs, by_receipt).collect()
+        assert {r["order_line_id"]: r["qty_to_invoice"] for r in out} == {1: Decimal(left), 2: Decimal("0.0000")}
+
+
 def test_bracket_taxes_last_match_wins(spark):
     po = opt(spark, "purchase_orders", [dict(order_id=1, state="purchase", amount_total=D(500)),
                                         dict(order_id=2, state="purchase", amount_total=D(5000))])
