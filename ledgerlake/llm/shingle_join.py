@@ -4,7 +4,7 @@ Texts and shingles form a sparse incidence matrix; its product with its own
 transpose counts the shingles that two texts share. The product runs in blocks of
 columns, dealt out by shingle, and leaves out what cannot matter:
 
-* Equal sets are one row of the matrix.
+* Equal sets are one row of the matrix, and columns with the same texts one column.
 * Shingles stand in one order for all texts, the frequent ones last. Two texts
   above the threshold share one of the first few, so only those columns multiply.
 * A pair is dropped if the sizes of both sets, the place of a shared shingle and the
@@ -191,10 +191,12 @@ def similar_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
         heads = store(found.join(classes.select("_row"), "_row", "leftsemi").select("_set", "n_shingles", "_first"), "first-shingles")
         entries = (
             heads.select("_set", F.col("n_shingles").alias("n"), F.posexplode("_first").alias("at", "shingle"))
-            .withColumns({"texts": F.count("*").over(column), "hub": F.min(F.struct("at", "_set", "n")).over(column)})
+            .withColumns({"members": F.expr("bit_xor(xxhash64(_set))").over(column), "hub": F.min(F.struct("at", "_set", "n")).over(column), "texts": F.count("*").over(column)})
             .where("texts > 1")
+            # Of columns with the same texts the first in the common order stands for all.
+            .groupBy("_set", "n", "members").agg(F.min(F.struct("at", "hub")).alias("first"))
         )
-        entries = store(entries.select("_set", "n", "at", "shingle", "hub"), "shingle-columns")
+        entries = store(entries.select("_set", "n", "first.at", "members", "first.hub"), "shingle-columns")
 
         links = lambda pairs: _links(store, df, id_col, text_col, words, classes, pairs, percent)
         to_hub = entries.where((F.col("_set") != F.col("hub._set")) & _room(percent, "n", "at", "hub.n", "hub.at"))
@@ -202,7 +204,7 @@ def similar_documents(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
         parts = connected_components(hub_links).withColumnRenamed("node", "_set")
         entries = store(entries.drop("hub").join(parts, "_set", "left").withColumn("component", F.coalesce("component", "_set")), "shingle-columns")
         x, y = entries.alias("x"), entries.alias("y")
-        apart = F.expr("x.shingle = y.shingle AND x._set < y._set AND x.component <> y.component")
+        apart = F.expr("x.members = y.members AND x._set < y._set AND x.component <> y.component")
         rest = x.join(y, apart & _room(percent, "x.n", "x.at", "y.n", "y.at"))
         rest_links = links(_candidates(rest.select(F.col("x._set").alias("a"), F.col("y._set").alias("b")), heads, percent))
         parts = connected_components(hub_links.union(rest_links)).withColumnRenamed("node", "_set")
