@@ -31,7 +31,7 @@ from ledgerlake.sources.io import Scratch, materialize
 
 #: Shingles of at least this share of the documents count as frequent. Their number
 #: is bounded by the mean set size over the share.
-FREQUENT_SHARE = 5e-4
+FREQUENT_SHARE = 1e-4
 #: Bits of the filter that tells which texts have a candidate partner.
 FILTER_BITS = 1 << 24
 
