@@ -3,7 +3,7 @@ nearby adjust how sure a span is.
 
 Kinds, in order: ``email``; ``ip`` with parts of at most 255; ``card`` with 13 to 19
 digits that pass the Luhn check; ``phone`` with 9 to 15 digits after a plus sign;
-``iban`` whose digits leave 1 when divided by 97."""
+``iban`` as long as its country has them, whose digits leave 1 when divided by 97."""
 
 from __future__ import annotations
 
@@ -23,7 +23,15 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=(?: ?[A-Z0-9]){11})")
+#: What follows country and check digits in an account number of so many characters.
+_IBAN_REST = {n: re.compile(r"(?: ?[A-Z0-9]){%d}(?![A-Za-z0-9])" % (n - 4)) for n in range(34, 14, -1)}
+#: Characters of an international bank account number by country.
+IBAN_LENGTHS = {country: n for n, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 
 #: Score of a confirmed span, and what a fitting word in the text before it adds.
@@ -70,6 +78,22 @@ def mod97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in moved[4:] + moved[:4])) % 97 == 1
 
 
+def _ibans(text: str):
+    """Account numbers of their country's length, whatever words or numbers follow
+    them. Of a country without a known length, the longest that passes the check."""
+    done = 0
+    for m in _IBAN.finditer(text):
+        if m.start() < done:
+            continue
+        known = IBAN_LENGTHS.get(m[0][:2])
+        for n in [known] if known else _IBAN_REST:
+            rest = _IBAN_REST[n].match(text, m.end())
+            if rest and mod97(m[0] + rest[0]):
+                done = rest.end()
+                yield m.start(), done
+                break
+
+
 def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     """(kind, start, end, score) of all personal data, by kind and then position."""
     found = [("email", *span) for span in _emails(text)]
@@ -83,9 +107,7 @@ def find_spans(text: str) -> list[tuple[str, int, int, float]]:
     for m in _PHONE.finditer(text):
         if 9 <= len(_NOT_DIGIT.sub("", m[0])) <= 15:
             found.append(("phone", *m.span()))
-    for m in _IBAN.finditer(text):
-        if mod97(m[0]):
-            found.append(("iban", *m.span()))
+    found += [("iban", *span) for span in _ibans(text)]
     return [(kind, a, b, BASE_SCORE[kind] + NEARBY_BONUS * bool(NEARBY[kind].search(text, max(0, a - NEARBY_CHARS), a))) for kind, a, b in found]
 
 

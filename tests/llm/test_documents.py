@@ -131,6 +131,16 @@ def test_personal_data_equals_plain_patterns(spark):
     assert personal_data.masked(texts[3], personal_data.find_spans(texts[3])) == "<CARD>"
 
 
+def test_account_numbers_end_where_their_country_ends_them():
+    # Published example numbers, in made-up surroundings.
+    german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
+    for text, found in [(f"{german} BIC COBADEFFXXX", [german]), (f"{german} {british} 2024", [german, british]), (f"REF AB12 {german} EUR 50", [german]),
+                        (f"{german}X", []), (german.replace("89", "88"), [])]:
+        assert [text[a:b] for kind, a, b, _ in personal_data.find_spans(text) if kind == "iban"] == found
+    text = f"{german} {british} OK"
+    assert personal_data.masked(text, personal_data.find_spans(text)) == "<IBAN> <IBAN> OK"
+
+
 def test_shards_are_even_and_stable(spark):
     names = [hashlib.md5(bytes([i])).hexdigest() for i in range(20)]
     before, after = sharding.slot_table(names, 10_007), sharding.slot_table(names[:-1], 10_007)
