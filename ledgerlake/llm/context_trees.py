@@ -7,7 +7,8 @@ closed by an end symbol.
 
 A context becomes a node if at least ``min_share`` of all coded bytes follow it.
 So there are at most 1 / min_share nodes per context length, however large the
-corpus, and the same rule holds at every size. Counts cover the whole corpus."""
+corpus, and the same rule holds at every size. Counts cover the whole corpus.
+``rare_contexts`` adds what the rarer contexts tell."""
 
 from __future__ import annotations
 
@@ -52,11 +53,17 @@ def merged(grams: list[np.ndarray], counts: list[np.ndarray]):
     return g[new], np.add.reduceat(c[at], new) if len(new) else c
 
 
-def grams_of(bytes_: np.ndarray, starts: np.ndarray, ends: np.ndarray, order: int):
-    """Counts of each coded byte together with the ``order`` bytes before it."""
+def codes_of(bytes_: np.ndarray, order: int) -> np.ndarray:
+    """Each byte from the one at ``order`` on, together with the ``order`` bytes before it."""
     codes = np.zeros(len(bytes_) - order, np.int64)
     for j in range(order + 1):
         codes = (codes << 8) | bytes_[j:len(bytes_) - order + j]
+    return codes
+
+
+def grams_of(bytes_: np.ndarray, starts: np.ndarray, ends: np.ndarray, order: int):
+    """Counts of each coded byte together with the ``order`` bytes before it."""
+    codes = codes_of(bytes_, order)
     coded = np.zeros(len(bytes_) + 1, np.int8)
     np.add.at(coded, starts, 1)
     np.add.at(coded, ends, -1)

@@ -82,6 +82,15 @@ def test_likelihood_matches_word_counts_and_is_a_probability(docs):
         assert r.base_score == pytest.approx(want[r.doc_id][2]) and r.score < 0
 
 
+def test_likelihood_uses_rare_contexts(docs):
+    held_in_tasks, looked_up = (
+        {(r.doc_id, r.text): r.score for r in text_likelihood.score_texts(docs, F.col("doc_id") % 3 != 0, min_share=share).collect()}
+        for share in (1e-9, 0.02))
+    assert held_in_tasks.keys() == looked_up.keys()
+    for key, score in held_in_tasks.items():
+        assert looked_up[key] == pytest.approx(score, rel=1e-5, abs=1e-5)
+
+
 def test_chain_marginals_equal_enumeration():
     rng = np.random.default_rng(1)
     potential, links = rng.normal(size=8), rng.normal(size=(2, 2))
