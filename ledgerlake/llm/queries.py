@@ -44,8 +44,8 @@ def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place every document on one of 256 shards by its id."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "source", "n_chars")
+    """Place every document, with all its columns, on one of 256 shards by its id."""
+    docs = read_table(spark, data_dir, "documents")
     return sharding.assign_shards(docs, ["doc_id"], [f"shard-{i:03d}" for i in range(256)])
 
 

@@ -14,7 +14,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
-    chain, language_id, personal_data, sentencepiece_codec, sharding, shingle_join, source_mixing, text_likelihood, toxicity)
+    chain, language_id, personal_data, queries, sentencepiece_codec, sharding, shingle_join, source_mixing, text_likelihood, toxicity)
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, kept string"
 WORDS = {"aa": "bora tuli mena soko rami".split(), "bb": "xith quorn zzel wyk vhex".split()}
@@ -158,3 +158,10 @@ def test_shards_are_even_and_stable(spark):
     df = spark.createDataFrame([(1, "x"), (1, "y"), (None, "z")], "id long, shard string")
     got = sharding.assign_shards(df, ["id"], names, 10_007).collect()
     assert len(got) == 3 and got[0].shard in names and len({r.shard for r in got if r.id == 1}) == 1
+
+
+def test_sharded_documents_are_whole(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    placed = queries.shard_documents(spark, str(tmp_path))
+    assert set(placed.columns) == {*docs.columns, "shard"}
+    assert sorted(map(str, placed.select(*docs.columns).collect())) == sorted(map(str, docs.collect()))
