@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm import (
-    embedding_pairs, language_id, personal_data, sentencepiece_codec, sharding, shingle_join, source_mixing, text_likelihood, toxicity, vector_search)
+    collocations, embedding_pairs, language_id, packing, personal_data, sentencepiece_codec, sharding, shingle_join, source_mixing, text_likelihood, toxicity, vector_search,
+    word_tokens)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -102,3 +103,15 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, labels)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", "held_out", "score", (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "toxic_spans")
+
+
+def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 2048 word tokens; one row per piece, its ids as a checksum."""
+    tokenizer = word_tokens.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    packed = packing.pack_documents(read_table(spark, data_dir, "documents"), tokenizer)
+    return packed.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest collocations of every language."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
