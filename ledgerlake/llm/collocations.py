@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.phrase_counts import LONGEST, count_phrases, phrase_set
-from ledgerlake.sources.io import Scratch, materialize
+from ledgerlake.llm.phrase_counts import LONGEST, count_codes, count_phrases, phrase_set
+from ledgerlake.sources.io import materialize
 
 #: Texts in the sample that proposes phrases.
 SAMPLE_SHARE = 0.125
@@ -24,34 +24,36 @@ def frequent_phrases(texts: DataFrame, least: int) -> DataFrame:
     in a group's texts, and the number of its words as an empty phrase of 0 words.
 
     The sample only decides what is counted in which pass, never the result."""
-    spark = texts.sparkSession
-    enough = (F.col("f") >= least) | (F.col("words") == 0)
-    proposed = max(2, round(least * SAMPLE_SHARE * LOWERED))
+    broadcast = texts.sparkSession.sparkContext.broadcast
     texts = texts.withColumn("sampled", F.rand(7) < SAMPLE_SHARE)
-    with Scratch(spark) as scratch:
-        # Words are counted in all texts, longer phrases in the sample.
-        first = scratch(count_phrases(texts, lambda p, sampled: [p.there[0], *(t & sampled for t in p.there[1:])])
-                        .where(F.when(F.col("words") <= 1, enough).otherwise(F.col("f") >= proposed)), "phrases-proposed")
-        found = [scratch(first.where("words <= 1"), "phrases-words")]
-        known = phrase_set(first.where("words between 1 and 3"))
-        before = None
-        while True:
-            held = spark.sparkContext.broadcast((before, known))
-
-            def opened(phrases, sampled, held=held):
-                before, known = held.value
-                chosen = [c & False if n == 0 else c for n, c in enumerate(phrases.within(known))]
-                return chosen if before is None else [c & ~old for c, old in zip(chosen, phrases.within(before))]
-
-            found.append(scratch(count_phrases(texts, opened).where(enough), "phrases-counted"))
-            grown = known | phrase_set(found[-1].where(F.col("words") < LONGEST))
-            if (grown == known).all():
-                break
-            before, known = known, grown
-        every = found[0]
-        for more in found[1:]:
-            every = every.union(more)
-        return materialize(every, "phrases")
+    # Where a phrase occurs this often in the sample, it counts as frequent for now.
+    weight = -(-least // max(2, round(least * SAMPLE_SHARE * LOWERED)))
+
+    def words_and_sample(phrases, sampled):
+        yield 1, phrases.codes[0]
+        for there, code in zip(phrases.there[1:], phrases.codes[1:]):
+            yield weight, code[there & sampled]
+
+    known, before = phrase_set(count_codes(texts, words_and_sample).where(F.col("f") >= least)), None
+    frequent = known.copy()
+    while True:
+        held = broadcast((known, before))
+
+        def border(phrases, sampled, held=held):
+            known, before = held.value
+            opened = phrases.opened_by(known)
+            if before is not None:  # the passes before have counted these
+                opened = [now & ~old for now, old in zip(opened, phrases.opened_by(before))]
+            for there, code in zip(opened, phrases.codes[1:]):
+                yield 1, code[there]
+
+        found = phrase_set(count_codes(texts, border).where(F.col("f") >= least))
+        held.unpersist()
+        frequent |= found
+        if (known | found == known).all():
+            break
+        known, before = known | found, known
+    return materialize(count_phrases(texts, frequent).where((F.col("f") >= least) | (F.col("words") == 0)), "phrases")
 
 
 def _part(words: Column, start: Column, length: Column) -> Column:

@@ -5,6 +5,7 @@ Each task encodes every distinct word once and joins the ids back in the texts'
 from __future__ import annotations
 
 import os
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -13,44 +14,61 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.taskcontext import TaskContext
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from ledgerlake.llm.texts import runs
 
 #: A worker empties its table of words when their bytes and ids exceed this.
-TABLE_BYTES = 48_000_000
+TABLE_BYTES = 120_000_000
 #: Longer words are encoded each time and not kept.
 KEPT_WORD_BYTES = 64
 #: About what an entry takes beside its word and ids.
-ENTRY_BYTES = 180
+ENTRY_BYTES = 150
+#: Signs that follow a letter or digit start a token in any case.
+SIGNS = b".,;:!?"
 
 
-class WordTable:
-    """Ids of distinct words, as bytes of ``dtype`` numbers."""
+class WordTable(dict):
+    """Ids of words, as bytes of ``dtype`` numbers, worked out when first asked for."""
 
     def __init__(self, tokenizer: str, dtype: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
-        self.tokenizer, self.dtype = Tokenizer.from_str(tokenizer), dtype
-        self.ids: dict[bytes, bytes] = {}
-        self.size = 0
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text. Words end at spaces and the control characters 9 to 13."""
-        split = [text.encode().split() for text in texts]
-        if self.size > TABLE_BYTES:
-            self.ids.clear()
-            self.size = 0
-        new = list(set().union(*split).difference(self.ids))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, encoding in zip(new, found):
-            self.ids[word] = np.array(encoding.ids, self.dtype).tobytes()
-        self.size += sum(map(len, new)) + ENTRY_BYTES * len(new)
-        joined = [b"".join(map(self.ids.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > KEPT_WORD_BYTES:
-                self.size -= len(word) + ENTRY_BYTES
-                del self.ids[word]
-        return joined
+        self.tokenizer, self.letters = Tokenizer.from_str(tokenizer), for_letters(tokenizer)
+        self.dtype, self.bytes = dtype, 0
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem, lower = word.rstrip(SIGNS), word.lower()
+        if stem != word and stem[-1:].isalnum():
+            ids = self[stem] + self[word[len(stem):]]
+        elif self.letters is None or not word.isalpha():
+            ids = self.ids_of(self.tokenizer, word)
+        else:
+            ids = self.ids_of(self.letters, word) if word == lower else self[lower]
+        if len(word) <= KEPT_WORD_BYTES:
+            if self.bytes > TABLE_BYTES:
+                self.clear()
+                self.bytes = 0
+            self[word] = ids
+            self.bytes += len(word) + len(ids) + ENTRY_BYTES
+        return ids
+
+    def ids_of(self, tokenizer: Tokenizer, word: bytes) -> bytes:
+        return np.array(tokenizer.encode(word.decode(), add_special_tokens=False).ids, self.dtype).tobytes()
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text. Words end at spaces and the control characters 9 to 13."""
+        return b"".join(map(self.__getitem__, text.encode().split()))
+
+
+def for_letters(tokenizer: str) -> Tokenizer | None:
+    """A tokenizer for words of the letters a-z alone, without the steps that leave these
+    as they are. None if the full one changes such words or tells A-Z from them."""
+    full, alphabet = Tokenizer.from_str(tokenizer), string.ascii_lowercase
+    split = full.pre_tokenizer.pre_tokenize_str(alphabet) if full.pre_tokenizer else None
+    if not full.normalizer or full.normalizer.normalize_str(alphabet.upper() + alphabet) != alphabet * 2 or split != [(alphabet, (0, len(alphabet)))]:
+        return None
+    full.normalizer, full.pre_tokenizer = normalizers.Sequence([]), pre_tokenizers.Sequence([])
+    return full
 
 
 @lru_cache(maxsize=1)
@@ -85,7 +103,7 @@ def encode_queued(df: DataFrame, tokenizer: str, end_id: int, id_col: str, text_
         end = np.array([end_id], dtype).tobytes()
         for batch in batches:
             for piece in runs(batch, 2):
-                tokens = [ids + end for ids in table.encode([t or "" for t in piece.column(2).to_pylist()])]
+                tokens = [table.encode(text or "") + end for text in piece.column(2).to_pylist()]
                 counts = [len(t) // len(end) for t in tokens]
                 queued = []
                 for source, count in zip(piece.column(1).to_pylist(), counts):
