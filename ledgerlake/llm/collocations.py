@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.phrase_counts import LONGEST, count_codes, count_phrases, phrase_set
-from ledgerlake.sources.io import materialize
+from ledgerlake.sources.io import Scratch, materialize
 
 #: Texts in the sample that proposes phrases.
 SAMPLE_SHARE = 0.125
@@ -24,7 +24,7 @@ def frequent_phrases(texts: DataFrame, least: int) -> DataFrame:
     in a group's texts, and the number of its words as an empty phrase of 0 words.
 
     The sample only decides what is counted in which pass, never the result."""
-    broadcast = texts.sparkSession.sparkContext.broadcast
+    spark = texts.sparkSession
     texts = texts.withColumn("sampled", F.rand(7) < SAMPLE_SHARE)
     # Where a phrase occurs this often in the sample, it counts as frequent for now.
     weight = -(-least // max(2, round(least * SAMPLE_SHARE * LOWERED)))
@@ -37,7 +37,7 @@ def frequent_phrases(texts: DataFrame, least: int) -> DataFrame:
     known, before = phrase_set(count_codes(texts, words_and_sample).where(F.col("f") >= least)), None
     frequent = known.copy()
     while True:
-        held = broadcast((known, before))
+        held = spark.sparkContext.broadcast((known, before))
 
         def border(phrases, sampled, held=held):
             known, before = held.value
@@ -47,12 +47,14 @@ def frequent_phrases(texts: DataFrame, least: int) -> DataFrame:
             for there, code in zip(opened, phrases.codes[1:]):
                 yield 1, code[there]
 
-        found = phrase_set(count_codes(texts, border).where(F.col("f") >= least))
+        with Scratch(spark) as scratch:
+            found = scratch(count_codes(texts, border).where(F.col("f") >= least), "phrases-border")
+            frequent |= phrase_set(found)
+            grown = known | phrase_set(found.where("code >= 0"))  # the longest phrases open no others
         held.unpersist()
-        frequent |= found
-        if (known | found == known).all():
+        if (grown == known).all():
             break
-        known, before = known | found, known
+        known, before = grown, known
     return materialize(count_phrases(texts, frequent).where((F.col("f") >= least) | (F.col("words") == 0)), "phrases")
 
 

@@ -23,6 +23,8 @@ from ledgerlake.llm.texts import LOWER_BYTE, Hasher, Texts, mix, runs
 LONGEST = 4
 #: Bits of a phrase set; the tasks hold 8 MB for each set.
 SET_BITS = 1 << 26
+#: Each code sets two bits: by its lowest digits and by those from this one on.
+SECOND_BIT = 28
 #: Codes, or phrases as text, that a task counts together before it hands them on.
 TALLY_CODES, TALLY_PHRASES = 4_000_000, 400_000
 
@@ -38,7 +40,8 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 class Phrases:
     """All phrases of a run of texts. ``there[n - 1]`` tells at which words a phrase of n
-    words starts and ``codes[n - 1]`` holds their codes, which differ between groups."""
+    words starts and ``codes[n - 1]`` holds their codes, which differ between groups. The
+    codes of the longest phrases alone are negative as signed numbers."""
 
     def __init__(self, column: pa.Array, groups: pa.Array):
         texts = Texts(column)
@@ -51,13 +54,14 @@ class Phrases:
         piece = np.cumsum(ENDS_PIECE[self.data], dtype=np.int32)[self.starts]
         joined = (piece[1:] == piece[:-1]) & (self.text_of[1:] == self.text_of[:-1])
         self.there = [np.ones(count, bool)]
-        self.codes = [mix(Hasher(self.data)(self.starts, self.ends) ^ salts[self.group_of])] if count else [np.zeros(0, np.uint64)]
+        self.codes = [mix(Hasher(self.data)(self.starts, self.ends) ^ salts[self.group_of]) >> np.uint64(1)] if count else [np.zeros(0, np.uint64)]
         for n in range(1, LONGEST):
             there, code = np.zeros(count, bool), np.zeros(count, np.uint64)
             there[:-n] = self.there[-1][:-n] & joined[n - 1:]
-            code[:-n] = mix(self.codes[-1][:-n] * _ODD + self.codes[0][n:])
+            code[:-n] = mix(self.codes[-1][:-n] * _ODD + self.codes[0][n:]) >> np.uint64(1)
             self.there.append(there)
             self.codes.append(code)
+        self.codes[-1] |= np.uint64(1 << 63)
 
     def strings(self, first: np.ndarray, words: int) -> pa.Array:
         """The phrases of ``words`` words that start at the words ``first``, one space between words."""
@@ -79,15 +83,18 @@ class Phrases:
 
 
 def has(known: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    bit = codes & np.uint64(SET_BITS - 1)
-    return (known[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1)).astype(bool)
+    """Whether both bits of each code are set."""
+    found = np.uint64(1)
+    for bit in (codes & np.uint64(SET_BITS - 1), codes >> np.uint64(SECOND_BIT) & np.uint64(SET_BITS - 1)):
+        found = found & known[bit >> np.uint64(6)] >> (bit & np.uint64(63))
+    return found.astype(bool)
 
 
 def phrase_set(counts: DataFrame) -> np.ndarray:
     """The bits of all codes. The driver receives at most ``SET_BITS`` / 64 numbers."""
-    place = F.col("code").bitwiseAND(F.lit(SET_BITS - 1))
-    bits = counts.groupBy(F.shiftright(place, 6).cast("int").alias("slot")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(code & 63 as int))")).alias("bits")).toArrow()
+    places = counts.select(F.explode(F.array("code", F.shiftright("code", SECOND_BIT))).alias("at")).withColumn("at", F.col("at").bitwiseAND(F.lit(SET_BITS - 1)))
+    bits = places.groupBy(F.shiftright("at", 6).cast("int").alias("slot")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(at & 63 as int))")).alias("bits")).toArrow()
     found = np.zeros(SET_BITS // 64, np.uint64)
     found[bits["slot"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
     return found
@@ -126,7 +133,8 @@ def count_codes(texts: DataFrame, choose: Callable) -> DataFrame:
                     yield from counted()
         yield from counted()
 
-    return texts.select("grp", "text", "sampled").mapInArrow(count, schema).groupBy("code").agg(F.sum("f").alias("f"))
+    # The tasks have added up what they saw; adding up again before the shuffle would hardly help.
+    return texts.select("grp", "text", "sampled").mapInArrow(count, schema).repartition("code").groupBy("code").agg(F.sum("f").alias("f"))
 
 
 def count_phrases(texts: DataFrame, known: np.ndarray) -> DataFrame:

@@ -19,13 +19,14 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 from ledgerlake.llm.texts import runs
 
 #: A worker empties its table of words when their bytes and ids exceed this.
-TABLE_BYTES = 120_000_000
+TABLE_BYTES = 240_000_000
 #: Longer words are encoded each time and not kept.
 KEPT_WORD_BYTES = 64
 #: About what an entry takes beside its word and ids.
 ENTRY_BYTES = 150
-#: Signs that follow a letter or digit start a token in any case.
-SIGNS = b".,;:!?"
+#: Signs that start a token in any case after a letter or digit. The others may belong to
+#: a contraction or a special token.
+SIGNS = string.punctuation.replace("'", "").replace(">", "").encode()
 
 
 class WordTable(dict):
