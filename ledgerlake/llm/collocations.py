@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.phrase_counts import LONGEST, count_codes, count_phrases, phrase_set
+from ledgerlake.llm.shuffles import released_shuffles
 from ledgerlake.sources.io import Scratch, materialize
 
 #: Texts in the sample that proposes phrases.
@@ -72,7 +73,8 @@ def collocations(df: DataFrame, group_col: str = "lang", text_col: str = "text",
     of the group's words. Ranks go by score, a and phrase. Letters A-Z count as lower
     case; null is the group ``und``, and null or empty texts hold no phrases."""
     texts = df.select(F.coalesce(F.col(group_col).cast("string"), F.lit("und")).alias("grp"), F.col(text_col).alias("text"))
-    counts = frequent_phrases(texts, least)
+    with released_shuffles(df.sparkSession):
+        counts = frequent_phrases(texts, least)
     split = F.split("phrase", " ")
     candidates = counts.where("words >= 2").withColumn("w", split)
 

@@ -26,7 +26,7 @@ SET_BITS = 1 << 26
 #: Each code sets two bits: by its lowest digits and by those from this one on.
 SECOND_BIT = 28
 #: Codes, or phrases as text, that a task counts together before it hands them on.
-TALLY_CODES, TALLY_PHRASES = 4_000_000, 400_000
+TALLY_CODES, TALLY_PHRASES = 4_000_000, 2_000_000
 
 #: 0 for what ends a word: spaces, tabs and the signs that end a piece.
 PIECE_ENDS = np.frombuffer(b".,;:!?\n\x0b\x0c\r", np.uint8)

@@ -59,7 +59,7 @@ def link_similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mix all sources to weights 5, 2, 1, repeating, and one and a half times the whole size."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", source_mixing.count_words(F.col("text")).alias("size"))
-    return source_mixing.mix_sources(docs, "size").select("doc_id", "size", "source_size", "target", "taken", "finish")
+    return source_mixing.mix_sources(docs, "size").select("doc_id", "size", "source_size", "target", "taken", "finish").orderBy("finish")
 
 
 def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,21 +2,22 @@
 
 Each source queues its documents in a shuffled order, twice over if it may repeat.
 A document's virtual finish time is the words its source has sent by then over the
-source's target. Sorted by that time, all sources advance in step with their targets,
-and the mix ends where the total budget is spent."""
+source's target. Sorted by that time, all sources advance in step with their targets. At
+time 1 each has sent its target and the total budget is spent, so the mix ends there; the
+documents under way are cut."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.texts import without
+from ledgerlake.llm.texts import unused, without
 from ledgerlake.sources.io import materialize
 
 #: A source's shuffled order is summed in so many slices, so no task holds a source.
 SLICES = 4096
-#: Finish times are summed in so many steps per unit of time.
-STEPS = 4096
+#: Between the end of a word and what follows it.
+WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
 
 
 def count_words(text: Column) -> Column:
@@ -47,59 +48,56 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float, most: f
 
 def mix_sources(df: DataFrame, size_col: str, id_col: str = "doc_id", source_col: str = "source",
                 weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: int = 2, seed: int = 0) -> DataFrame:
-    """Add to every row its source's ``source_size`` and ``target``, the ``copies`` of
-    it that the mix takes (0 to ``most``), ``taken`` (copies x size) and ``finish``,
-    the virtual time at which its first copy taken ends (null if none is).
-
-    ``size_col`` holds sizes in words, null for 0. Null is a source of its own and
-    comes last in order. Only whole documents are taken, so a source may miss its
-    target by about one document. The order depends on ids, sizes and ``seed`` alone,
-    so reruns agree; repeated rows queue one after the other. Input columns of the
+    """Add to every row its source's ``source_size`` and ``target``, the ``parts`` of it
+    that the mix takes, ``taken``, their words in total, and ``finish``, the virtual time
+    at which the first part ends (null if none is taken).
+
+    ``parts`` has an element (finish, words) for each of up to ``most`` copies. All but
+    the last document of a source are taken whole, so each source reaches its target to
+    the word. ``size_col`` holds sizes in words, null for 0. Null is a source of its own
+    and comes last in order. The order depends on ids, sizes and ``seed`` alone, so reruns
+    agree. Rows that repeat an id, source and size are taken alike. Input columns of the
     added names are replaced."""
-    rows = materialize(
-        without(df, ["source_size", "target", "copies", "taken", "finish", "_row"]).withColumn("_row", F.monotonically_increasing_id()), "mixing-rows")
-    source = F.struct(F.col(source_col).isNull().alias("unnamed"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("name"))
-    turn = F.xxhash64(F.lit(seed), F.col(id_col))
-    queue = rows.select(
-        F.col("_row").alias("row"), source.alias("source"), F.coalesce(F.col(size_col).cast("long"), F.lit(0)).alias("size"),
-        turn.alias("turn"), F.col(id_col).alias("id"), F.shiftright(turn, 52).alias("slice"))
-    slices = queue.groupBy("source", "slice").agg(F.sum("size").alias("words"))
+    df = without(df, ["source_size", "target", "parts", "taken", "finish"])
+    of = F.struct(F.col(source_col).isNull().alias("unnamed"), F.coalesce(F.col(source_col).cast("string"), F.lit("")).alias("name"))
+    row = F.struct(of.alias("source"), F.col(id_col).alias("id"), F.coalesce(F.col(size_col).cast("long"), F.lit(0)).alias("size"))
+    turn = F.xxhash64(F.lit(seed), F.col("row.id"))
+    queue = materialize(df.select(row.alias("row")).groupBy("row").agg(F.count("*").alias("rows")).select(
+        "row", "rows", F.col("row.source").alias("source"), (F.col("row.size") * F.col("rows")).alias("words"),
+        turn.alias("turn"), F.shiftright(turn, 52).alias("slice")), "mixing-queue")
+    slices = queue.groupBy("source", "slice").agg(F.sum("words").alias("words"))
     sizes = slices.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = materialize(source_targets(sizes, list(weights), share, most), "mixing-targets")
 
     earlier = Window.partitionBy("source").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     starts = slices.select("source", "slice", F.coalesce(F.sum("words").over(earlier), F.lit(0)).alias("start"))
-    within = Window.partitionBy("source", "slice").orderBy("turn", "id", "size", "row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    time = (F.col("start") + F.col("sent") + F.col("copy") * F.col("source_size")) / F.greatest("target", F.lit(1e-9))
-    copies = materialize(
-        queue.withColumn("sent", F.sum("size").over(within))
-        .join(starts, ["source", "slice"]).join(targets, "source")
-        .withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(most - 1))))
-        .select("row", "id", "source", "size", "copy", time.alias("finish"))
-        .withColumn("step", F.floor(F.least("finish", F.lit(2.0)) * STEPS)), "mixing-times")
-
-    budget = targets.agg(F.coalesce(F.sum("target"), F.lit(0.0))).first()[0]
-    so_far = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    steps = copies.groupBy("step").agg(F.sum("size").alias("words")).withColumn("by_then", F.sum("words").over(so_far))
-    last = steps.where(F.col("by_then") > budget).orderBy("step").first()
-    if last is None:
-        taken = copies
-    else:
-        # The budget ends within this step: only its few documents need an exact order.
-        in_order = Window.orderBy("finish", "source", "id", "size", "copy", "row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        edge = copies.where(F.col("step") == last["step"]).withColumn("sent", F.sum("size").over(in_order) + (last["by_then"] - last["words"]))
-        taken = copies.where(F.col("step") < last["step"]).select("row", "finish").union(edge.where(F.col("sent") <= budget).select("row", "finish"))
-    taken = taken.groupBy(F.col("row").alias("_row")).agg(F.count("*").alias("copies"), F.min("finish").alias("finish"))
+    within = Window.partitionBy("source", "slice").orderBy("turn", "row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+    def part(copy):
+        begin = F.col("sent") - F.col("words") + copy * F.col("source_size")
+        words = F.least("words", F.round("target").cast("long") - begin)
+        return F.when(words > 0, F.struct(((begin + words) / F.col("target")).alias("finish"), F.floor(words / F.col("rows")).alias("words")))
+
+    parts = (
+        queue.withColumn("sent", F.sum("words").over(within)).join(starts, ["source", "slice"]).join(targets, "source")
+        .withColumn("sent", F.col("sent") + F.col("start"))
+        .select("row", "source_size", "target", F.array_compact(F.array(*[part(copy) for copy in range(most)])).alias("parts"))
+    )
+    key = unused(df, "row")
     return (
-        rows.withColumn("_source", source)
-        .join(targets.withColumnRenamed("source", "_source"), "_source")
-        .join(taken, "_row", "left")
-        .withColumn("copies", F.coalesce("copies", F.lit(0)))
-        .withColumn("taken", F.col("copies") * F.coalesce(F.col(size_col).cast("long"), F.lit(0)))
-        .drop("_row", "_source")
+        df.withColumn(key, row).join(parts.withColumnRenamed("row", key), key).drop(key)
+        .withColumn("taken", F.aggregate("parts", F.lit(0).cast("long"), lambda total, p: total + p["words"]))
+        .withColumn("finish", F.try_element_at("parts", F.lit(1))["finish"])
     )
 
 
-def in_mixed_order(mixed: DataFrame) -> DataFrame:
-    """The documents of a mix, each as often as it is taken, sorted by finish time over all partitions."""
-    return mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).orderBy("finish").drop("_copy")
+def in_mixed_order(mixed: DataFrame, size_col: str, text_col: str = "text") -> DataFrame:
+    """The documents of a mix, each as often as it is taken, sorted by finish time over all
+    partitions. The text of a part ends after the words taken."""
+    part = unused(mixed, "part")
+    words = F.col(part)["words"]
+    cut = F.array_join(F.slice(F.split(text_col, WORD_END), F.lit(1), words.cast("int")), "")
+    return (
+        mixed.withColumn(part, F.explode("parts")).withColumn(text_col, F.when(words < F.col(size_col), cut).otherwise(F.col(text_col)))
+        .orderBy(F.col(part)["finish"]).drop(part)
+    )

@@ -104,6 +104,14 @@ def without(df: DataFrame, names) -> DataFrame:
     return df.select(*[df[f"`{c}`"] for c in df.columns if c.lower() not in added])
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as it takes to differ from all columns."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def add_text_columns(df: DataFrame, text_col: str, fields: list[T.StructField], start: Callable) -> DataFrame:
     """Append columns computed from whole texts.
 

@@ -112,14 +112,38 @@ def test_toxicity_of_unseen_texts(spark):
     assert got[196].text[span.start:span.end].startswith("Grumblat")
 
 
-def test_mix_reaches_targets(docs):
-    sized = docs.withColumn("size", source_mixing.count_words(F.col("text")))
+def plain_targets(sizes, weights, share, most):
+    """Targets by pouring: whole shares by weight, what is over a source's cap goes to the rest."""
+    weight = {s: weights[i % len(weights)] for i, s in enumerate(sorted(sizes, key=lambda s: (s is None, s)))}
+    left, free, target = share * sum(sizes.values()), set(sizes), {}
+    while True:
+        each = {s: left * weight[s] / sum(weight[t] for t in free) for s in free}
+        full = {s for s in free if each[s] > most * sizes[s]}
+        if not full:
+            return target | each
+        target |= {s: most * sizes[s] for s in full}
+        left, free = left - sum(most * sizes[s] for s in full), free - full
+
+
+def test_mix_reaches_targets(spark, docs):
+    long_one = spark.createDataFrame([row(900, "w " * 5000, source="s1"), row(901, "one", source="t")], SCHEMA)
+    sized = docs.unionByName(long_one).withColumn("size", source_mixing.count_words(F.col("text"))).withColumn("row", F.lit("kept"))
     mixed = source_mixing.mix_sources(sized, "size")
-    by_source = mixed.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target"), F.first("source_size").alias("size"), F.max("size").alias("largest")).collect()
-    assert mixed.count() == docs.count() and mixed.where("taken > 2 * size").count() == 0
-    assert all(abs(r.taken - r.target) <= 2 * r.largest and r.target <= 2 * r.size + 1e-6 for r in by_source)
-    assert sum(r.target for r in by_source) == pytest.approx(1.5 * sum(r.size for r in by_source))
-    assert source_mixing.in_mixed_order(mixed).count() == mixed.agg(F.sum("copies")).first()[0]
+    rows = mixed.collect()
+    sizes = {}
+    for r in rows:
+        sizes[r.source] = sizes.get(r.source, 0) + r.size
+    want = plain_targets(sizes, (5, 2, 1), 1.5, 2)
+    assert len(rows) == sized.count() and all(0 <= r.taken <= 2 * r.size and r.row == "kept" for r in rows)
+    for source, target in want.items():
+        of = [r for r in rows if r.source == source]
+        assert all(r.target == pytest.approx(target) and r.source_size == sizes[source] for r in of)
+        assert abs(sum(r.taken for r in of) - target) <= 2
+        # In order of finish time, every document but the last is taken as often as the first, or once less.
+        assert sum(r.taken % r.size > 0 for r in of if r.size) <= 1
+    texts = source_mixing.in_mixed_order(mixed, "size").withColumn("left", source_mixing.count_words(F.col("text")))
+    assert texts.agg(F.sum("left")).first()[0] == sum(r.taken for r in rows)
+    assert sorted(map(str, rows)) == sorted(map(str, source_mixing.mix_sources(sized.repartition(5), "size").collect()))
     assert source_mixing.mix_sources(sized.limit(0), "size").count() == 0
 
 
