@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.llm import personal_data, sentencepiece_codec, shingle_join, source_mixing, toxicity
 from ledgerlake.llm.queries import TOXIC_SCORE, read_table
+from ledgerlake.llm.shuffles import released_shuffles
 from ledgerlake.sources.io import materialize
 
 
@@ -36,7 +37,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the mix takes, as often as it takes them, in mixed order."""
     mixed = source_mixing.mix_sources(docs.withColumn("_words", source_mixing.count_words(F.col("text"))), "_words")
-    return source_mixing.in_mixed_order(mixed).select(*docs.columns)
+    return source_mixing.in_mixed_order(mixed, "_words").withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -57,6 +58,7 @@ STAGES = [
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply all stages to ``documents``."""
     docs = read_table(spark, data_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir), f"corpus-{name}")
+    with released_shuffles(spark):
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, data_dir), f"corpus-{name}")
     return docs
