@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import total
-from ledgerlake.sources.io import materialize
+from ledgerlake.sources.io import Scratch, materialize
 from ledgerlake.sources.ledger import Ledger
 
 CHECKPOINT_EVERY = 4
@@ -55,6 +55,38 @@ def partner_tree_members(partners: DataFrame) -> DataFrame:
     return expand_descendants(partners, roots).select("root_id", "partner_id", F.col("depth").cast("int"))
 
 
+def top_partners(partners: DataFrame) -> DataFrame:
+    """(root_id, partner_id): the top partner above every partner, itself included, for
+    top partners that have others below them.
+
+    Each step doubles how far a partner's link reaches, so a tree takes as many steps as
+    its depth has binary digits. Partners whose parents form a ring reach no top."""
+    spark = partners.sparkSession
+    links = partners.select("partner_id", F.coalesce("parent_id", "partner_id").alias("up"))
+    tops = partners.filter(F.col("parent_id").isNull()).select(F.col("partner_id").alias("root_id"))
+    scratch = Scratch(spark)
+    links = scratch(links, "partner_links")
+    for _ in range(links.count().bit_length()):
+        higher = links.select(F.col("partner_id").alias("up"), F.col("up").alias("further"))
+        with scratch:  # drops the links before once the next ones are stored
+            longer = Scratch(spark)
+            stepped = longer(links.join(higher, "up").select("partner_id", F.col("further").alias("up"), (F.col("further") != F.col("up")).alias("moved")), "partner_links")
+            links = stepped.select("partner_id", "up")
+        scratch = longer
+        if stepped.filter("moved").isEmpty():
+            break
+    with scratch:
+        found = links.join(tops, F.col("up") == F.col("root_id")).select("root_id", "partner_id")
+        parents = found.filter("root_id <> partner_id").select("root_id").distinct()
+        return materialize(found.join(parents, "root_id"), "top_partners")
+
+
+def filter_partner_tree(report: DataFrame, partners: DataFrame) -> DataFrame:
+    """Rows of a report with a partner_id, under the top partner of their group as root_id.
+    Rows of no partner, or of one in no group, are left out."""
+    return report.join(top_partners(partners), "partner_id").select("root_id", *report.columns)
+
+
 def partner_tree_ledger(L: Ledger) -> DataFrame:
     """Posted receivable (debit - credit) and payable (credit - debit) balance of
     each group: a top partner with all its descendants."""

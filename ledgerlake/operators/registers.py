@@ -9,12 +9,15 @@ the join to the current documents on move_id.
 from __future__ import annotations
 
 from decimal import Decimal
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import total
 from ledgerlake.operators.documents import SMALL_PHRASE, contains_ci, internal_reversal_ids
+from ledgerlake.operators.fx import COMPANY_CURRENCY
+from ledgerlake.operators.reporting import report_totals
 from ledgerlake.sources.ledger import Ledger
 
 GOODS_KINDS = ("articulo", "bien")
@@ -159,6 +162,41 @@ def register_by_month(register: DataFrame, amounts=None) -> DataFrame:
     return rolled.select(level.alias("level"), "company_id", "month", "partner_id", *amounts, "rows")
 
 
+BREAKDOWN_KEYS = {"company_id": "by_company", "partner_id": "by_partner", "month": "by_month"}
+
+
+def register_breakdown(L: Ledger) -> DataFrame:
+    """Purchase and sales register amounts for every combination of company, partner and
+    month, by register and currency, so that reports can nest them in any order."""
+    amounts = ["goods_base", "goods_tax", "service_base", "service_tax", "small_goods_base", "small_service_base"]
+    none = F.lit(0).alias
+    purchases = purchase_register(L).select(
+        F.lit("purchase").alias("register"), F.lit(COMPANY_CURRENCY).alias("currency"), "company_id", "partner_id", "date",
+        "goods_base", F.col("goods_vat").alias("goods_tax"), "service_base", F.col("service_vat").alias("service_tax"), "small_goods_base", "small_service_base")
+    sales = sales_register(L).select(
+        F.lit("sales").alias("register"), "currency", "company_id", "partner_id", "date",
+        "goods_base", "goods_tax", "service_base", "service_tax", none("small_goods_base"), none("small_service_base"))
+    fixed, keys = ["register", "currency"], list(BREAKDOWN_KEYS)
+    # One sum by all keys first: each row is then repeated for its eight groups only once added up.
+    finest = purchases.unionByName(sales).groupBy(*fixed, "company_id", "partner_id", F.trunc("date", "month").alias("month")).agg(
+        *[total(a).alias(a) for a in amounts])
+    sets = [[F.col(c) for c in [*fixed, *chosen]] for n in range(len(keys) + 1) for chosen in combinations(keys, n)]
+    grouped = finest.groupingSets(sets, *fixed, *keys).agg(
+        *[(F.grouping(key) == 0).alias(flag) for key, flag in BREAKDOWN_KEYS.items()], *[total(a).alias(a) for a in amounts])
+    return grouped.select(*fixed, *BREAKDOWN_KEYS.values(), *keys, *amounts)
+
+
+def register_totals(L: Ledger) -> DataFrame:
+    """Sum of every amount column of both registers per company and currency, one row
+    each. The document totals are left out, as each of a document's rows repeats them."""
+    def totals(register: DataFrame, name: str) -> DataFrame:
+        sums = report_totals(register.drop("total"), ["company_id", "currency"]).drop("rows")
+        keys = ["register", "company_id", "currency"]
+        return sums.withColumn("register", F.lit(name)).unpivot(keys, [c for c in sums.columns if c not in keys], "measure", "amount")
+
+    return totals(purchase_register(L).withColumn("currency", F.lit(COMPANY_CURRENCY)), "purchase").unionByName(totals(sales_register(L), "sales"))
+
+
 def foreign_trade_amounts(L: Ledger) -> DataFrame:
     """Import amounts of the purchase register and export amounts of the sales
     register: service base plus service tax when the document's journal is for

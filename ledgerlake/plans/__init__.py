@@ -8,14 +8,16 @@ used to test the Spark jobs against an independent engine.
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 SQL_DIR = Path(__file__).parent
 
 
 def reference_sql(name: str) -> str:
-    """SQL text stating what query ``name`` returns."""
-    return (SQL_DIR / f"{name}.sql").read_text()
+    """SQL text stating what query ``name`` returns. A query name in braces stands for
+    that query's own statement."""
+    return re.sub(r"\{(\w+)\}", lambda m: f"({reference_sql(m[1])})", (SQL_DIR / f"{name}.sql").read_text())
 
 
 def sql_names() -> list[str]:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import documents, fx, registers, taxes
+from ledgerlake.operators import documents, fx, partners, registers, taxes
 from ledgerlake.sources.ledger import read_ledger
 
 
@@ -92,3 +92,16 @@ def sales_register_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_trade_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return registers.foreign_trade_amounts(read_ledger(spark, data_dir))
+
+
+def filter_partner_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    L = read_ledger(spark, data_dir)
+    return partners.filter_partner_tree(registers.purchase_register(L), L.partners)
+
+
+def register_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registers.register_breakdown(read_ledger(spark, data_dir))
+
+
+def report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return registers.register_totals(read_ledger(spark, data_dir))

@@ -17,9 +17,9 @@ x AS (
 ),
 j AS (
     SELECT x.line_id, x.move_id, x.tax_id, t.tax_class, t.method, t.value, COALESCE(t.is_included, false) AS inc,
-           COALESCE(x.quantity, 0) AS q,
-           round(CAST(COALESCE(x.price_unit, 0) * CAST(1 - COALESCE(x.discount, 0) * 0.01 AS DECIMAL(10,6)) AS DECIMAL(24,10))
-                 * CAST(COALESCE(x.quantity, 0) AS DECIMAL(14,4)), 2) AS amount
+           x.quantity AS q,
+           round(CAST(x.price_unit * CAST(1 - COALESCE(x.discount, 0) * 0.01 AS DECIMAL(10,6)) AS DECIMAL(24,10))
+                 * CAST(x.quantity AS DECIMAL(14,4)), 2) AS amount
     FROM x JOIN taxes t ON t.tax_id = x.tax_id
 ),
 k AS (

@@ -153,16 +153,27 @@ def current_document_table(spark: SparkSession, store: str) -> DataFrame:
     return read_stored(spark, f"{store}/version={_committed_version(spark, store)}", SCHEMAS["moves"])
 
 
+#: Files that one append writes for a company and month at most.
+FILES_PER_MONTH = 8
+
+
 def append_lines(spark: SparkSession, delivery: DataFrame, store: str) -> DataFrame:
     """Append delivered lines whose line_id is not stored yet; return the
-    stored table. The table is partitioned by company_id and month."""
-    fresh = unique_lines(delivery).withColumn("month", F.trunc("date", "month"))
+    stored table. The table is partitioned by company_id and month. No taxes are stored
+    as an empty list, whether they come as one or as null."""
+    fresh = (
+        unique_lines(delivery)
+        .withColumn("tax_ids", F.coalesce("tax_ids", F.array().cast("array<bigint>")))
+        .withColumn("month", F.trunc("date", "month"))
+    )
     stored = read_stored(spark, store, fresh.schema)
     touched = fresh.select("company_id", "month").distinct()
     same_month = (F.col("s.company_id").eqNullSafe(F.col("t.company_id"))) & (F.col("s.month").eqNullSafe(F.col("t.month")))
     stored_ids = stored.alias("s").join(touched.alias("t"), same_month, "left_semi").select("line_id")
     fresh = fresh.join(stored_ids, "line_id", "left_anti")
-    fresh.write.mode("append").partitionBy("company_id", "month").parquet(store)
+    # A month's lines go to a few files, also those of a busy month.
+    spread = F.pmod(F.xxhash64("line_id"), F.lit(FILES_PER_MONTH))
+    fresh.repartition("company_id", "month", spread).write.mode("append").partitionBy("company_id", "month").parquet(store)
     return stored_lines(spark, store)
 
 

@@ -1,8 +1,8 @@
 """Running account balances from journal lines arriving as a stream.
 
 The stream drops re-delivered lines by line_id (streaming state) and keeps debit,
-credit, line count and last date per document and account. Every run then joins
-those sums to the current documents and adds up the posted ones, so lines that came
+credit, line count and last date per document and account. Every batch then joins
+those sums to the current documents and stores the balances of the posted ones, so lines that came
 while their document was a draft count once it is posted, and stop counting when it
 is cancelled. Each micro-batch replaces the stored sums with the aggregate state, so
 a batch that is retried after a failure writes the same table again. Offsets and
@@ -88,8 +88,12 @@ def run_account_balances(
     sums_path = f"{table_path}-by-document"
     sums = sums_from_stream(stream)
 
+    def update_balances() -> None:
+        posted_balances(read_stored(spark, sums_path, sums.schema), docs).write.mode("overwrite").parquet(table_path)
+
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(sums_path)
+        update_balances()
 
     query = (
         sums.writeStream.outputMode("complete")
@@ -99,5 +103,6 @@ def run_account_balances(
         .start()
     )
     query.awaitTermination()
-    posted_balances(read_stored(spark, sums_path, sums.schema), docs).write.mode("overwrite").parquet(table_path)
+    if query.lastProgress is None or not query.lastProgress.numInputRows:
+        update_balances()  # no new lines, but documents may have changed state
     return spark.read.parquet(table_path)
