@@ -11,10 +11,14 @@ per-line or per-payment window covers only that line's bills.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import total
+from ledgerlake.sources.io import Scratch, materialize
 
 UNASSIGNED = "Sin asignar"
 
@@ -130,31 +134,58 @@ def generate_batch_payments(batches: DataFrame, batch_lines: DataFrame, docs: Da
     )
 
 
-def allocate_payments(payment_bills: DataFrame) -> DataFrame:
-    """Apply each payment to its bills in turn (due date, then bill id) until
-    spent. Input: payment_id, amount, bill_id, due_date, residual. Adds
-    ``applied`` = greatest(0, least(residual, amount - earlier residuals)) and
-    ``new_residual``; a bill whose open amount is unknown (null) counts as
-    owing nothing, as in the generated amounts. The window spans one
-    payment's bills only."""
-    earlier = (
-        Window.partitionBy("payment_id")
-        .orderBy(F.col("due_date").asc_nulls_last(), "bill_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    owed = F.coalesce(F.col("residual"), F.lit(0))
-    prior = F.coalesce(F.sum(owed).over(earlier), F.lit(0))
-    applied = F.greatest(F.lit(0), F.least(owed, F.coalesce(F.col("amount"), F.lit(0)) - prior))
-    return payment_bills.withColumn("applied", applied.cast("decimal(28,2)")).withColumn(
-        "new_residual", (owed - F.col("applied")).cast("decimal(28,2)")
+def allocate_payments(payment_bills: DataFrame, order: Sequence[str] = ()) -> DataFrame:
+    """Apply payments in ``order``, then by id, each to its bills by due date, then bill id, until
+    spent. Input: payment_id, amount, bill_id, due_date, residual and the columns of
+    ``order``. Adds ``applied`` and ``new_residual``, what the bill owes after that payment.
+
+    No bill gets more than it owes, however many payments name it. A bill whose open amount
+    is unknown (null) counts as owing nothing, an overpaid one keeps what it is owed, and a
+    null amount pays nothing.
+
+    Each round settles all payments whose earlier rivals for a bill name just that bill,
+    since these leave a plain running sum. Only chains of payments that each name several
+    bills and share some of them take further rounds."""
+    turn = F.struct(*order, "payment_id")
+    keys = ["payment_id", "bill_id", "due_date", "amount", "owed", "_turn", "_single"]
+    known = lambda c: F.coalesce(c, F.lit(0)).cast("decimal(28,2)")
+    rows = (
+        payment_bills.withColumn("_turn", turn).withColumn("amount", F.greatest(known("amount"), F.lit(0))).withColumn("owed", F.greatest(known("residual"), F.lit(0)))
+        .withColumn("_single", F.count("*").over(Window.partitionBy("payment_id")) == 1)
     )
+    before_on_bill = Window.partitionBy("bill_id").orderBy("_turn").rowsBetween(Window.unboundedPreceding, -1)
+    before_in_payment = Window.partitionBy("payment_id").orderBy(F.col("due_date").asc_nulls_last(), "bill_id").rowsBetween(Window.unboundedPreceding, -1)
+    settled, done = Scratch(payment_bills.sparkSession), []
+    with settled:
+        left = settled(rows.select(*keys), "payments-left")
+        while not left.isEmpty():
+            rivals = left.withColumn("_free", ~F.coalesce(F.max(~F.col("_single")).over(before_on_bill), F.lit(False))).withColumn(
+                "_taken", F.coalesce(F.sum("amount").over(before_on_bill), F.lit(0)))
+            state = settled(rivals.withColumn("_ready", F.min("_free").over(Window.partitionBy("payment_id"))), "payments-state")
+            open_now = F.greatest(F.col("owed") - F.col("_taken"), F.lit(0))
+            prior = F.coalesce(F.sum("_open").over(before_in_payment), F.lit(0))
+            paid = settled(
+                state.filter("_ready").withColumn("_open", open_now)
+                .withColumn("applied", F.greatest(F.least("_open", F.col("amount") - prior), F.lit(0)).cast("decimal(28,2)"))
+                .select("payment_id", "bill_id", "applied", (F.col("_open") - F.col("applied")).cast("decimal(28,2)").alias("new_residual")), "payments-paid")
+            done.append(paid)
+            sums = paid.groupBy("bill_id").agg(F.sum("applied").alias("_applied"))
+            left = settled(
+                state.filter("not _ready").join(sums, "bill_id", "left")
+                .withColumn("owed", (F.col("owed") - F.coalesce("_applied", F.lit(0))).cast("decimal(28,2)")).select(*keys), "payments-left")
+        none = rows.filter("false").select("payment_id", "bill_id", F.col("owed").alias("applied"), F.col("owed").alias("new_residual"))
+        applied = materialize(reduce(DataFrame.unionByName, done, none), "payments-applied")
+    overpaid = F.least(known("residual"), F.lit(0))
+    return payment_bills.join(applied, ["payment_id", "bill_id"]).select(
+        *payment_bills.columns, "applied", (F.col("new_residual") + overpaid).cast("decimal(28,2)").alias("new_residual"))
 
 
 def line_allocations(batch_lines: DataFrame, docs: DataFrame, generated: DataFrame) -> DataFrame:
-    """Allocation of each generated payment over its line's bills."""
+    """Allocation of each generated payment over its line's bills, the earliest payment first."""
     rows = _bill_rows(batch_lines, docs).filter(F.col("bill_id").isNotNull())
-    pays = generated.select(F.col("batch_line_id"), F.col("batch_line_id").alias("payment_id"), "amount")
-    return allocate_payments(rows.join(pays, "batch_line_id").select("payment_id", "amount", "bill_id", "due_date", "residual"))
+    pays = generated.select(F.col("batch_line_id"), F.col("batch_line_id").alias("payment_id"), "amount", F.col("date").alias("paid_on"))
+    return allocate_payments(
+        rows.join(pays, "batch_line_id").select("payment_id", "amount", "paid_on", "bill_id", "due_date", "residual"), ["paid_on"]).drop("paid_on")
 
 
 def unassigned_open_bills(batch_lines: DataFrame, docs: DataFrame) -> DataFrame:

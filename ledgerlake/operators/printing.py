@@ -126,13 +126,23 @@ def check_vouchers(L: Ledger) -> DataFrame:
     )
 
 
-def bank_transfer_rows(L: Ledger) -> DataFrame:
+def payee_accounts(bank_accounts: DataFrame) -> DataFrame:
+    """One bank account per payee: the first registered one (lowest id) that has a number,
+    without white space around it."""
+    number = F.regexp_replace("number", r"^\s+|\s+$", "")
+    return (
+        bank_accounts.withColumn("account_number", number).filter(F.col("partner_id").isNotNull() & (F.col("account_number") != ""))
+        .groupBy("partner_id").agg(F.min_by(F.struct("account_type", "account_number", "holder"), "bank_account_id").alias("account"))
+    )
+
+
+def bank_transfer_rows(L: Ledger, bank_accounts: DataFrame) -> DataFrame:
     """One transfer instruction per payment of a batch: payee account, tax id,
     holder, amount, reference, payment name, first settled vendor bill (lowest
     id) or 'ANTICIPO', amount again and journal.
 
-    The ledger extract carries no payee bank accounts, so account type and
-    number are null and the holder is the partner's name."""
+    The account is the payee's of ``payee_accounts``, null if there is none; a payee whose
+    account names no holder is the holder."""
     pays = L.payments.filter(F.col("batch_id").isNotNull())
     first_bill = (
         payment_counterparts(L, pays)
@@ -145,15 +155,16 @@ def bank_transfer_rows(L: Ledger) -> DataFrame:
     journals = L.journals.select("journal_id", F.col("name").alias("journal"))
     return (
         pays.join(partners, "partner_id", "left")
+        .join(payee_accounts(bank_accounts), "partner_id", "left")
         .join(journals, "journal_id", "left")
         .join(first_bill, "payment_id", "left")
         .select(
             "batch_id",
             "payment_id",
-            F.lit(None).cast("string").alias("account_type"),
-            F.lit(None).cast("string").alias("account_number"),
+            "account.account_type",
+            "account.account_number",
             "vat",
-            "holder",
+            F.when(F.trim("account.holder") != "", F.col("account.holder")).otherwise(F.col("holder")).alias("holder"),
             "amount",
             F.lit("").alias("blank"),
             F.coalesce("ref", F.lit("")).alias("reference"),

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import dec, total, zero_fill
@@ -71,29 +71,51 @@ def project_payments(L: Ledger) -> DataFrame:
     )
 
 
-def project_cost_pivot(L: Ledger) -> DataFrame:
-    """Gross cost per project in five columns by cost type, refunds negated,
-    internal credit notes and the bills they reverse left out."""
+def project_cost_lines(L: Ledger) -> DataFrame:
+    """(project_id, date, cost_type, amount) of every line that is a project's cost:
+    refunds negated, internal credit notes and the bills they reverse left out."""
     docs = (
         L.docs.filter((F.col("state") == "posted") & F.col("move_type").isin("in_invoice", "in_refund"))
         .join(internal_reversal_ids(L.docs), "move_id", "left_anti")
-        .select("move_id", "move_type", F.col("project_id").alias("doc_project_id"))
+        .select("move_id", "move_type", "date", F.col("project_id").alias("doc_project_id"))
     )
     lines = L.lines_where(F.col("display_type") == "product").select("move_id", "product_id", "project_id", "price_total")
     products = L.products.select(
         "product_id", F.coalesce("cost_type", "category_cost_type").alias("cost_type")
     )
-    rows = (
+    return (
         lines.join(docs, "move_id")
         .join(products, "product_id", "left")
         .select(
             F.coalesce("project_id", "doc_project_id").alias("project_id"),
+            "date",
             "cost_type",
             F.when(F.col("move_type") == "in_refund", -F.col("price_total")).otherwise(F.col("price_total")).alias("amount"),
         )
         .filter(F.col("cost_type").isin(*COST_TYPES.values()))
     )
-    pivot = rows.groupBy("project_id").pivot("cost_type", list(COST_TYPES.values())).agg(F.sum("amount"))
+
+
+def project_cost_curve(L: Ledger) -> DataFrame:
+    """Cost of each project by month of the documents' accounting dates, added up and held
+    against its budget. Months between the first and the last cost are all present."""
+    costs = project_cost_lines(L).groupBy("project_id", F.trunc("date", "month").alias("month")).agg(total("amount").alias("cost"))
+    months = costs.groupBy("project_id").agg(F.min("month").alias("first"), F.max("month").alias("last")).select(
+        "project_id", F.explode(F.sequence("first", "last", F.expr("interval 1 month"))).alias("month"))
+    so_far = Window.partitionBy("project_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        months.join(costs, ["project_id", "month"], "left")
+        .join(L.projects.select("project_id", F.col("planned_amount").cast("decimal(28,2)").alias("budget")), "project_id")
+        .withColumn("cost", zero_fill("cost"))
+        .withColumn("cost_to_date", F.sum("cost").over(so_far).cast("decimal(28,2)"))
+        .select("project_id", "month", "cost", "cost_to_date", "budget",
+                (F.col("budget") - F.col("cost_to_date")).cast("decimal(28,2)").alias("remaining"), (F.col("cost_to_date") > F.col("budget")).alias("is_over"))
+    )
+
+
+def project_cost_pivot(L: Ledger) -> DataFrame:
+    """Gross cost per project in five columns by cost type."""
+    pivot = project_cost_lines(L).groupBy("project_id").pivot("cost_type", list(COST_TYPES.values())).agg(F.sum("amount"))
     return L.projects.select("project_id").join(pivot, "project_id", "left").select(
         "project_id", *[zero_fill(F.col(f"`{v}`")).alias(k) for k, v in COST_TYPES.items()]
     )

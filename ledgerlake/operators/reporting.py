@@ -5,6 +5,7 @@ export a book as numbered files with totals."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,6 +51,24 @@ def report_view(report: DataFrame, name: str, company=None) -> DataFrame:
     return report.sparkSession.table(name)
 
 
+def publish_report(report: DataFrame, name: str) -> None:
+    """Let SQL read a report with a company_id as ``name(company)``, a table function that
+    holds the company's rows, as in ``SELECT * FROM sales_register(1)``. The session keeps
+    the rows of all companies as the view ``name_rows``."""
+    report.createOrReplaceTempView(f"{name}_rows")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in report.schema)
+    report.sparkSession.sql(
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(company BIGINT) RETURNS TABLE ({columns}) "
+        f"RETURN SELECT * FROM {name}_rows r WHERE r.company_id = {name}.company")
+
+
+def published_row_counts(companies: DataFrame, names: Sequence[str]) -> DataFrame:
+    """(report, company_id, row_count) of published reports for every company."""
+    companies.select("company_id").distinct().createOrReplaceTempView("report_companies")
+    return companies.sparkSession.sql(" UNION ALL ".join(
+        f"SELECT '{name}' AS report, company_id, (SELECT count(*) FROM {name}(c.company_id)) AS row_count FROM report_companies c" for name in names))
+
+
 INVOICE_TYPES = ("in_invoice", "out_invoice")
 REFUND_TYPES = ("in_refund", "out_refund")
 

@@ -7,8 +7,9 @@ import datetime as dt
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerlake.operators import audits, costs, derivations, partners, payments, projects
+from ledgerlake.operators import audits, costs, derivations, partners, payments, projects, registers, reporting
 from ledgerlake.sources.io import checkpoint_root
 from ledgerlake.sources.ledger import read_ledger
 
@@ -148,3 +149,22 @@ def capitalization_entries(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, derivations.capitalization_entries(L, dt.date(2025, 12, 31)), f"{store}/entries", ["bill_move_id", "side"])
     derivations.mark_capitalized_paid(L.docs, entries).write.mode("overwrite").parquet(f"{store}/documents")
     return entries
+
+
+def project_cost_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return projects.project_cost_curve(read_ledger(spark, data_dir))
+
+
+def report_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish four reports for SQL and count each one's rows for every company."""
+    L = read_ledger(spark, data_dir)
+    of_line = L.doc_lines(doc_columns=["company_id"]).select("line_id", F.col("doc_company_id").alias("company_id"))
+    reports = {
+        "purchase_register": registers.purchase_register(L),
+        "sales_register": registers.sales_register(L),
+        "costs_by_invoice": costs.costs_by_invoice(L).join(of_line, "line_id"),
+        "project_statement": projects.project_statement(L),
+    }
+    for name, report in reports.items():
+        reporting.publish_report(report, name)
+    return reporting.published_row_counts(L.journals, list(reports))

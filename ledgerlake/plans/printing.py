@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlake.operators import printing
 from ledgerlake.sources.io import job_folder
-from ledgerlake.sources.ledger import read_ledger
+from ledgerlake.sources.ledger import read_ledger, scan_table
 
 
 def label_journal_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +31,11 @@ def check_vouchers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bank_transfer_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return printing.bank_transfer_rows(read_ledger(spark, data_dir))
+    return printing.bank_transfer_rows(read_ledger(spark, data_dir), scan_table(spark, data_dir, "bank_accounts"))
 
 
 def write_transfer_file(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = printing.bank_transfer_rows(read_ledger(spark, data_dir))
+    rows = printing.bank_transfer_rows(read_ledger(spark, data_dir), scan_table(spark, data_dir, "bank_accounts"))
     return printing.write_transfer_file(spark, rows, job_folder(spark, "transfer_files"))
 
 

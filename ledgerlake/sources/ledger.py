@@ -19,12 +19,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.sources.schemas import SCHEMAS, TABLES
+from ledgerlake.sources.schemas import OPTIONAL_SCHEMAS, SCHEMAS, TABLES
 
 
 def scan_table(spark: SparkSession, path: str, table: str, fmt: str = "parquet") -> DataFrame:
     """Typed scan of one ledger table stored as ``{path}/{table}.{fmt}``."""
-    reader = spark.read.schema(SCHEMAS[table]).format(fmt)
+    reader = spark.read.schema((SCHEMAS | OPTIONAL_SCHEMAS)[table]).format(fmt)
     if fmt == "csv":
         reader = reader.option("header", True)
     return reader.load(f"{path.rstrip('/')}/{table}.{fmt}")

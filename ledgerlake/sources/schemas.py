@@ -96,6 +96,7 @@ TABLES = tuple(SCHEMAS)
 # purchase orders with their lines, tax brackets, and journal lines linked to
 # the order line they bill.
 OPTIONAL_SCHEMAS: dict[str, T.StructType] = {
+    "bank_accounts": _schema("bank_account_id id, partner_id id, journal_id id, number str, holder str, account_type str"),
     "batches": _schema("batch_id id, company_id id, name str, date date, batch_type str, state str"),
     "batch_lines": _schema(
         "batch_line_id id, batch_id id, partner_id id, journal_id id, project_id id, payment_id id,"

@@ -2,6 +2,7 @@
 up for the tests)."""
 
 import datetime as dt
+import random
 from decimal import Decimal
 
 from builders import D, ledger, move
@@ -34,6 +35,34 @@ def test_allocation_spends_payment_in_due_order(spark):
     assert out == {11: (D(100), D(0)), 12: (D(100), D(0)), 13: (D(50), D(50))}
 
 
+def plain_allocation(rows):
+    """Payments one after the other, each to its bills in turn."""
+    owed, out = {r[2]: r[4] or 0 for r in rows}, {}
+    for payment in sorted({r[0] for r in rows}):
+        left = max((r[1] or 0) for r in rows if r[0] == payment)
+        for _, _, bill_id, _, _ in sorted((r for r in rows if r[0] == payment), key=lambda r: (r[3], r[2])):
+            applied = min(owed[bill_id], left)
+            left, owed[bill_id] = left - applied, owed[bill_id] - applied
+            out[payment, bill_id] = applied, owed[bill_id]
+    return out
+
+
+def test_payments_that_share_bills_pay_them_once(spark):
+    rng = random.Random(3)
+    residual = {b: D(rng.randint(0, 300)) for b in range(12)}
+    rows = []
+    for payment in range(25):
+        for bill_id in rng.sample(range(12), rng.choice([1, 1, 1, 2, 3])):
+            rows.append((payment, D(40 + 20 * (payment % 5)), bill_id, DAY + dt.timedelta(bill_id % 4), residual[bill_id]))
+    rows.append((99, None, 0, DAY, residual[0]))
+    df = spark.createDataFrame(rows, "payment_id long, amount decimal(18,2), bill_id long, due_date date, residual decimal(18,2)")
+    got = {(r.payment_id, r.bill_id): (r.applied, r.new_residual) for r in batches.allocate_payments(df).collect()}
+    assert got == plain_allocation(rows)
+    for bill_id, owed in residual.items():
+        assert sum(applied for (_, b), (applied, _) in got.items() if b == bill_id) <= owed
+    assert batches.allocate_payments(df.limit(0)).count() == 0
+
+
 def batch_case(spark):
     L = ledger(spark, moves=[bill(11, 5, 100), bill(12, 5, 60), bill(13, 5, 40), bill(14, 6, 10)])
     bs = opt(spark, "batches", [dict(batch_id=1, company_id=1, name="B1", date=DAY, state="draft"),
