@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from ledgerlake.llm.texts import add_text_columns
+from ledgerlake.llm.texts import add_text_columns, unused
 
 KINDS = ("email", "ip", "card", "phone", "iban")
 
@@ -150,5 +150,6 @@ def mask_personal_data(df: DataFrame, text_col: str = "text") -> DataFrame:
     def start():
         return lambda column: [pa.array([text and masked(text, find_spans(text)) for text in column.to_pylist()], pa.string())]
 
-    masked_df = add_text_columns(df.withColumn("_whole", df[text_col]), "_whole", [T.StructField(text_col, T.StringType())], start)
+    whole = unused(df, "whole")
+    masked_df = add_text_columns(df.withColumn(whole, df[text_col]), whole, [T.StructField(text_col, T.StringType())], start)
     return masked_df.select(*df.columns)

@@ -80,8 +80,8 @@ def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Personal data of every document: counts by kind, all spans, and a digest of those
-    that patterns and checks alone define."""
+    """Personal data of every document: counts by kind, all spans with their scores, and a
+    digest of those that patterns and checks alone define."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = personal_data.find_personal_data(docs).drop("text")
     base = ["email", "ip", "card", "phone"]
@@ -89,7 +89,8 @@ def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     of = lambda kinds: F.filter("spans", lambda s: s["kind"].isin(kinds))
     return found.select(
         "doc_id", *[F.size(of([k])).cast("long").alias(f"n_{k}") for k in base],
-        F.sha2(joined(of(base)), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+        F.sha2(joined(of(base)), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"),
+        F.transform("spans", lambda s: s["score"]).alias("scores"))
 
 
 #: Texts from this score on count as toxic.

@@ -164,6 +164,12 @@ def test_personal_data_equals_plain_patterns(spark):
     assert personal_data.masked(texts[3], personal_data.find_spans(texts[3])) == "<CARD>"
 
 
+def test_masking_leaves_no_copy_of_the_text(spark):
+    # An invented address. Columns of any name come back as they were.
+    df = spark.createDataFrame([("to a@b.cc now", "kept", "also")], "text string, whole string, _whole string")
+    assert [tuple(r) for r in personal_data.mask_personal_data(df).collect()] == [("to <EMAIL> now", "kept", "also")]
+
+
 def test_account_numbers_end_where_their_country_ends_them():
     # Published example numbers, in made-up surroundings.
     german, british = "DE89 3704 0044 0532 0130 00", "GB82 WEST 1234 5698 7654 32"
