@@ -3,8 +3,8 @@ bank transfer instructions.
 
 A reconciliation is an edge between a debit line and a credit line. Matching a
 payment to what it settles is an OR-join (the payment line may be on either
-end); it is written as the union of both edge directions followed by
-equi-joins, which plans as hash or sort-merge joins instead of a nested loop.
+end); it is written as equi-joins over both directions of each edge, which plan as
+hash or sort-merge joins instead of a nested loop.
 """
 
 from __future__ import annotations
@@ -18,33 +18,28 @@ from ledgerlake.functions.money import total, zero_fill
 from ledgerlake.sources.ledger import Ledger
 
 
-def directed_edges(reconciliations: DataFrame) -> DataFrame:
-    """Each reconciliation in both directions: (line_id, other_line_id, amount)."""
-    r = reconciliations.select("reconciliation_id", "debit_line_id", "credit_line_id", "amount")
-    return r.select(
-        "reconciliation_id", F.col("debit_line_id").alias("line_id"), F.col("credit_line_id").alias("other_line_id"), "amount"
-    ).unionByName(
-        r.select(
-            "reconciliation_id", F.col("credit_line_id").alias("line_id"), F.col("debit_line_id").alias("other_line_id"), "amount"
-        )
-    )
-
-
 def payment_counterparts(L: Ledger, payments: DataFrame | None = None) -> DataFrame:
     """One row per (payment, edge) joining a line of the payment's entry to a
     line of another document: payment_id, other_line_id, other_move_id,
-    other_move_type, amount, reconciliation_id."""
+    other_move_type, amount, reconciliation_id.
+
+    Each end of an edge is looked up among the lines by ``line_id``. Both lookups read
+    the same shuffle of two narrow columns, and only lines that an edge names go on."""
     payments = L.payments if payments is None else payments
     line_move = L.lines.select("line_id", "move_id")
-    pay_lines = payments.select("payment_id", F.col("move_id").alias("pay_move_id")).join(
-        line_move.withColumnRenamed("move_id", "pay_move_id"), "pay_move_id"
-    )
-    other = line_move.select(F.col("line_id").alias("other_line_id"), F.col("move_id").alias("other_move_id"))
+    edges = L.reconciliations.select("reconciliation_id", "debit_line_id", "credit_line_id", "amount")
+    for end in ("debit", "credit"):
+        edges = edges.join(line_move.toDF(f"{end}_line_id", f"{end}_move_id"), f"{end}_line_id")
+    ends = F.array(*[
+        F.struct(F.col(f"{own}_move_id").alias("pay_move_id"), F.col(f"{other}_line_id").alias("other_line_id"),
+                 F.col(f"{other}_move_id").alias("other_move_id"))
+        for own, other in (("debit", "credit"), ("credit", "debit"))
+    ])
     docs = L.docs.select(F.col("move_id").alias("other_move_id"), F.col("move_type").alias("other_move_type"))
     return (
-        pay_lines.join(directed_edges(L.reconciliations), "line_id")
-        .join(other, "other_line_id")
-        .filter(F.col("other_move_id") != F.col("pay_move_id"))
+        edges.filter("debit_move_id <> credit_move_id")
+        .select("reconciliation_id", "amount", F.inline(ends))
+        .join(payments.select("payment_id", F.col("move_id").alias("pay_move_id")), "pay_move_id")
         .join(docs, "other_move_id", "left")
     )
 

@@ -95,3 +95,9 @@ def test_plans_stay_on_the_jvm(spark, sf_dir, query):
     plan = query(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+@pytest.mark.parametrize("query", [vat_plans.purchase_book, vat_plans.purchase_book_summary, vat_plans.sales_book, vat_plans.sales_book_summary])
+def test_books_read_documents_and_lines_once(spark, sf_dir, query):
+    plan = query(spark, sf_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("/moves.parquet") == plan.count("/move_lines.parquet") == 1
