@@ -27,6 +27,19 @@ def test_settlement_uses_all_book_rows(spark, sf_dir):
         assert all(b.credit_brought == a.credit_carried for a, b in zip(of, of[1:])) and of[0].credit_brought == 0
 
 
+def test_settlement_of_documents_too_many_to_broadcast(spark, sf_dir):
+    from ledgerlake.plans.closing import monthly_vat_settlement
+
+    expected = sorted(map(tuple, monthly_vat_settlement(spark, sf_dir).collect()))
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "16k")  # less than the documents, more than partners and receipts
+    try:
+        assert sorted(map(tuple, monthly_vat_settlement(spark, sf_dir).collect())) == expected
+    finally:
+        spark.conf.set(limit, before)
+
+
 def test_deep_trees_and_rings_of_partners(spark):
     rows = [dict(partner_id=i, parent_id=i - 1 if i > 1 else None, name="p") for i in range(1, 41)]
     rows += [dict(partner_id=50, parent_id=51, name="ring"), dict(partner_id=51, parent_id=50, name="ring"), dict(partner_id=60, name="alone"), dict(partner_id=61, parent_id=99, name="lost")]
