@@ -93,12 +93,26 @@ def test_violations_and_generation(spark):
 
 def test_unassigned_bills_leave_out_other_lines(spark):
     L, bs, lines = batch_case(spark)
-    out = {(r["batch_line_id"], r["bill_id"]) for r in batches.unassigned_open_bills(lines, L.docs).collect()}
+    found = batches.unassigned_open_bills(lines, L.docs)
+    out = {(r["batch_line_id"], r["bill_id"]) for r in batches.bills_for_lines(lines, found).collect()}
     assert (1, 13) in out and (2, 13) in out
     assert (2, 11) not in out
     assert (1, 12) not in out and (2, 12) not in out
 
 
+def test_unassigned_bills_are_listed_once_per_payee(spark):
+    n = 30
+    L = ledger(spark, moves=[bill(i, 5, 100) for i in range(n)] + [bill(n, 6, 10)])
+    lines = opt(spark, "batch_lines", [dict(batch_line_id=i, batch_id=i // 3, partner_id=5, bill_ids=[0] if i < 4 else [i]) for i in range(n)])
+    found = batches.unassigned_open_bills(lines, L.docs)
+    rows = sorted((r["bill_id"], -1 if r["batch_id"] is None else r["batch_id"], r["batch_line_id"]) for r in found.collect())
+    # Three lines of batch 0 name bill 0, so it is free for none of them.
+    assert rows == sorted([(i, -1, None) for i in range(n)] + [(0, 0, None), (0, 1, 3)] + [(i, i // 3, i) for i in range(4, n)])
+    free = {(i, b) for i in range(n) for b in range(n) if not any(j != i and j // 3 == i // 3 and b == (0 if j < 4 else j) for j in range(n))}
+    pairs = [(r["batch_line_id"], r["bill_id"]) for r in batches.bills_for_lines(lines, found).collect()]
+    assert len(pairs) == len(free) and set(pairs) == free
+
+
 def order_case(spark, refund_total):
     docs = [bill(21, 5, 0, total=100), move(22, move_type="in_refund", partner_id=5, amount_total=D(refund_total))]
     L = ledger(spark, moves=docs)
