@@ -76,6 +76,14 @@ def test_unreadable_records_are_kept_with_a_reason(spark, scratch):
         records[1]: "not 4 fields", records[2]: "not 4 fields", records[3]: "company_id is not bigint, date is not date", records[4]: "rate is not decimal(18,8)"}
 
 
+def test_each_record_is_parsed_once(spark, scratch):
+    spark.createDataFrame([('"1","USD","2024-01-01","0.5"',), ("",)], "value string").write.text(f"{scratch}/r")
+    good, unreadable = read_text_extract(spark, f"{scratch}/r", SCHEMAS["rates"])
+    assert [good.count(), *map(tuple, unreadable.collect())] == [1, ("", "not 4 fields")]
+    for part in (good, unreadable):
+        assert part._jdf.queryExecution().optimizedPlan().toString().count("from_csv(") == 1
+
+
 def test_appended_lines_hold_no_null_tax_lists(spark, scratch):
     day = dt.date(2026, 1, 5)
     lines = table(spark, "move_lines", [line(1, 1, 1, day), line(2, 1, 1, day, tax_ids=[]), line(3, 1, 1, day, tax_ids=[4])])
