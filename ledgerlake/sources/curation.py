@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlake.sources.io import read_stored
+from ledgerlake.sources.io import Scratch, read_stored
 from ledgerlake.sources.ledger import current_documents, scan_table, unique_lines
 from ledgerlake.sources.schemas import SCHEMAS, TABLES
 
@@ -34,21 +34,24 @@ def _key(table: str) -> str:
     return SCHEMAS[table].fields[0].name
 
 
-def _flag_invalid(table: str, df: DataFrame, raw: dict[str, DataFrame]) -> DataFrame:
-    """Adds ``reason``: why a row is invalid, or null when it is valid."""
+def _flag_invalid(table: str, df: DataFrame, raw: dict[str, DataFrame], stored: Scratch) -> DataFrame:
+    """Adds ``reason``: why a row is invalid, or null when it is valid.
+
+    Documents are too many to broadcast, but few lines name an unknown one. The ids of
+    those are found first and stored, so that whole lines need no shuffle to meet them."""
     key = _key(table)
     reason = F.when(F.col(key).isNull(), F.lit(f"null {key}"))
     if table == "move_lines":
-        moves = raw["moves"].select(F.col("move_id").alias("_known_move")).filter(F.col("_known_move").isNotNull()).distinct()
+        unknown = stored(df.select("move_id").distinct().join(raw["moves"], "move_id", "left_anti"), "unknown-moves").toDF("_unknown_move")
         accounts = raw["accounts"].select(F.col("account_id").alias("_known_account")).filter(F.col("_known_account").isNotNull()).distinct()
-        df = df.join(moves, df.move_id == moves._known_move, "left").join(
+        df = df.join(unknown, df.move_id == unknown._unknown_move, "left").join(
             accounts, df.account_id == accounts._known_account, "left"
         )
         reason = (
-            reason.when(F.col("_known_move").isNull(), F.lit("unknown move_id"))
+            reason.when(F.col("move_id").isNull() | F.col("_unknown_move").isNotNull(), F.lit("unknown move_id"))
             .when(F.col("_known_account").isNull(), F.lit("unknown account_id"))
         )
-        return df.withColumn("reason", reason).drop("_known_move", "_known_account")
+        return df.withColumn("reason", reason).drop("_unknown_move", "_known_account")
     if table == "moves":
         journals = raw["journals"].select(F.col("journal_id").alias("_known_journal")).filter(F.col("_known_journal").isNotNull()).distinct()
         df = df.join(journals, df.journal_id == journals._known_journal, "left")
@@ -69,26 +72,27 @@ def load_ledger_extract(
     quarantine_path = f"{out_dir}/quarantine"
     counts = []
     invalid_rows = None
-    for table in tables:
-        flagged = _flag_invalid(table, raw[table], raw)
-        valid = flagged.filter(F.col("reason").isNull()).drop("reason")
-        invalid = flagged.filter(F.col("reason").isNotNull()).select(
-            "reason", F.to_json(F.struct(*raw[table].columns)).alias("row"), F.lit(table).alias("table_name")
-        )
-        invalid_rows = invalid if invalid_rows is None else invalid_rows.unionByName(invalid)
-        if table == "moves":
-            kept = current_documents(valid)
-        elif table == "move_lines":
-            # Clustered by company and date (line_id splits a hot day), so each
-            # file covers a date range and period filters skip files and row
-            # groups by their min/max statistics.
-            kept = unique_lines(valid).repartitionByRange("company_id", "date", "line_id")
-        else:
-            kept = valid
-        kept.write.mode("overwrite").parquet(f"{out_dir}/curated/{table}")
-        counts.append(table)
-    # One write for the invalid rows of every table; a rerun replaces them.
-    invalid_rows.write.mode("overwrite").partitionBy("table_name").parquet(quarantine_path)
+    with Scratch(spark) as stored:
+        for table in tables:
+            flagged = _flag_invalid(table, raw[table], raw, stored)
+            valid = flagged.filter(F.col("reason").isNull()).drop("reason")
+            invalid = flagged.filter(F.col("reason").isNotNull()).select(
+                "reason", F.to_json(F.struct(*raw[table].columns)).alias("row"), F.lit(table).alias("table_name")
+            )
+            invalid_rows = invalid if invalid_rows is None else invalid_rows.unionByName(invalid)
+            if table == "moves":
+                kept = current_documents(valid)
+            elif table == "move_lines":
+                # Clustered by company and date (line_id splits a hot day), so each
+                # file covers a date range and period filters skip files and row
+                # groups by their min/max statistics.
+                kept = unique_lines(valid).repartitionByRange("company_id", "date", "line_id")
+            else:
+                kept = valid
+            kept.write.mode("overwrite").parquet(f"{out_dir}/curated/{table}")
+            counts.append(table)
+        # One write for the invalid rows of every table; a rerun replaces them.
+        invalid_rows.write.mode("overwrite").partitionBy("table_name").parquet(quarantine_path)
     read = [raw[t].agg(F.count(F.lit(1)).alias("rows_read")).withColumn("table_name", F.lit(t)) for t in counts]
     kept = [
         spark.read.parquet(f"{out_dir}/curated/{t}").agg(F.count(F.lit(1)).alias("rows_kept")).withColumn("table_name", F.lit(t))

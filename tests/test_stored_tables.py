@@ -3,13 +3,17 @@
 import datetime as dt
 import os
 
+from builders import line, move, table
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.windows import number_rows
 from ledgerlake.operators.derivations import append_entries
 from ledgerlake.plans import operations
+from ledgerlake.sources import curation
 from ledgerlake.sources.curation import append_lines, upsert_documents
+from ledgerlake.sources.io import Scratch
 from ledgerlake.sources.ledger import current_documents, scan_table
+from ledgerlake.sources.schemas import SCHEMAS
 from ledgerlake.streaming.balances import run_account_balances
 
 
@@ -52,3 +56,27 @@ def test_lines_of_a_draft_count_once_it_is_posted(spark, sf_dir, scratch):
     run = lambda state: run_account_balances(spark, f"{scratch}/inbox", documents.withColumn("state", F.lit(state)), f"{scratch}/balances", f"{scratch}/state")
     assert run("draft").count() == 0
     assert run("posted").agg(F.sum("line_count")).first()[0] == lines.select("line_id").distinct().count()
+
+
+def test_lines_meet_unknown_documents_without_a_shuffle(spark, scratch):
+    day = dt.date(2026, 1, 5)
+    rows = dict(
+        accounts=[dict(account_id=1, company_id=1)], journals=[dict(journal_id=1)], moves=[move(i) for i in range(3000)],
+        move_lines=[line(i, i, 1, day) for i in range(3000)] + [line(5, 5, 1, day), line(3001, 9999, 1, day), line(3002, None, 1, day), line(3003, 1, 7, day), line(None, 1, 1, day)])
+    for name in SCHEMAS:
+        table(spark, name, rows.get(name, [])).coalesce(1).write.parquet(f"{scratch}/in/{name}.parquet")
+    counts = {r.table_name: tuple(r)[1:] for r in curation.load_ledger_extract(spark, f"{scratch}/in", f"{scratch}/out").collect()}
+    assert counts["move_lines"] == (3005, 3000, 1, 4) and counts["moves"] == (3000, 3000, 0, 0)
+    reasons = spark.read.parquet(f"{scratch}/out/quarantine").groupBy("reason").count().collect()
+    assert {r[0]: r[1] for r in reasons} == {"unknown move_id": 2, "unknown account_id": 1, "null line_id": 1}
+
+    raw = {name: scan_table(spark, f"{scratch}/in", name) for name in SCHEMAS}
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "1k")  # less than the documents' ids
+    try:
+        with Scratch(spark) as stored:
+            plan = curation._flag_invalid("move_lines", raw["move_lines"], raw, stored)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(limit, before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
