@@ -171,7 +171,8 @@ def append_lines(spark: SparkSession, delivery: DataFrame, store: str) -> DataFr
         .withColumn("month", F.trunc("date", "month"))
     )
     stored = read_stored(spark, store, fresh.schema)
-    touched = fresh.select("company_id", "month").distinct()
+    # Copies are in the same month, so the months need no unique lines.
+    touched = delivery.select("company_id", F.trunc("date", "month").alias("month")).distinct()
     same_month = (F.col("s.company_id").eqNullSafe(F.col("t.company_id"))) & (F.col("s.month").eqNullSafe(F.col("t.month")))
     stored_ids = stored.alias("s").join(touched.alias("t"), same_month, "left_semi").select("line_id")
     fresh = fresh.join(stored_ids, "line_id", "left_anti")

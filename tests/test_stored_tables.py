@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 from builders import line, move, table
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.windows import number_rows
@@ -44,6 +45,20 @@ def test_appends_restart_after_a_stopped_first_write(spark, sf_dir, scratch):
         assert append_entries(spark, rows, f"{scratch}/entries", ["bill", "side"]).count() == 2
 
 
+def test_appends_deduplicate_a_delivery_once(spark, scratch, monkeypatch):
+    """And a first append looks for no stored lines."""
+    plans = []
+    write = DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *args: plans.append(self._df._jdf.queryExecution().optimizedPlan().toString()) or write(self, *args))
+    days = [dt.date(2026, 1, 5), dt.date(2026, 2, 5), None]
+    rows = [line(i, i, 1, days[i % 3]) | dict(company_id=[1, None][i % 2]) for i in range(12)]
+    for delivered in (rows[:8] + rows[:4], rows[4:] + rows[6:]):
+        stored = append_lines(spark, table(spark, "move_lines", delivered), f"{scratch}/lines")
+    assert sorted(r.line_id for r in stored.collect()) == list(range(12))
+    assert [plan.count("Aggregate [line_id") for plan in plans] == [1, 1]
+    assert ["Join" in plan for plan in plans] == [False, True]
+
+
 def test_capitalizing_again_adds_nothing(spark, sf_dir):
     first = operations.capitalization_entries(spark, sf_dir).count()
     assert operations.capitalization_entries(spark, sf_dir).count() == first > 0
