Rank only the leading candidates in the vector search

Symptom: search_vectors used about 1,900 CPU seconds per GB of embeddings, nearly all of it in Python.
Evidence: the one-bit codes leave several thousand candidates per query and block. Each query sorted their places again and then sorted all their scores, to keep 20.
Fix: candidates are marked in place, and only scores that reach the 20th highest are sorted. Candidates, scores, ties and results are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 224 -> 174 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 70 -> 70 MB; at 6 GB of input CPU 8711 -> 3861 s, shuffle 8.89 -> 8.89 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.65 GB, longest task 76 -> 37 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 0.6 GB of input CPU 179 -> 147 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.06 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -44,6 +44,14 @@ def estimate(codes: np.ndarray, norms: np.ndarray, aligned: np.ndarray, queries:
     return products, DEVIATIONS * np.linalg.norm(queries, axis=1)[:, None] * spread[None, :] + 1e-6
 
 
+def highest(score: np.ndarray, ids: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` highest scores, highest first, ties to the smaller id.
+
+    Only scores that reach the k-th highest are sorted."""
+    held = np.flatnonzero(score >= np.partition(score, -k)[-k]) if len(score) > k else np.arange(len(score))
+    return held[np.lexsort((ids[held], -score[held]))[:k]]
+
+
 def nearest_vectors(df: DataFrame, is_query, k: int = 20, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """(query_id, rank, vec_id, score): for each row where ``is_query`` holds, the ``k``
     other rows with the largest inner product, nearest first, ties to the smaller id.
@@ -78,10 +86,11 @@ def nearest_vectors(df: DataFrame, is_query, k: int = 20, id_col: str = "vec_id"
                     continue
                 # The k-th best of some true products: no vector surely below it can be among the nearest.
                 floor = (vectors[index[first]] @ vectors[q]).min() if len(first) == k else -np.inf
-                near = index[np.flatnonzero((guess + off >= floor) & np.isfinite(guess))]
-                near = np.union1d(near, index[first])
+                may = (guess + off >= floor) & np.isfinite(guess)
+                may[first] = True
+                near = index[may]
                 score = np.einsum("ij,j->i", vectors[near], vectors[q])
-                best = np.lexsort((ids[near], -score))[:k]
+                best = highest(score, ids[near], k)
                 found.append((np.full(len(best), numbers[q]), np.full(len(best), ids[q]), ids[near[best]], score[best]))
         columns = [np.concatenate(c) for c in zip(*found)] if found else [np.zeros(0, np.int64)] * 3 + [np.zeros(0)]
         return pa.table(dict(zip(["query", "query_id", "vec_id", "score"], columns)))

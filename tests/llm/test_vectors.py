@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.embedding_pairs import near_duplicate_vectors
-from ledgerlake.llm.vector_search import nearest_vectors
+from ledgerlake.llm.vector_search import highest, nearest_vectors
 
 
 def vectors(spark):
@@ -44,3 +44,17 @@ def test_search_finds_the_nearest(spark):
         hits += len(set(found) & set(np.lexsort((np.arange(len(x)), -score))[:10].tolist()))
     assert len(got) == 8 and hits >= 0.9 * 80
     assert nearest_vectors(df.limit(0), F.lit(True)).count() == 0
+
+
+def test_highest_scores_keep_the_order_of_a_full_sort():
+    rng = np.random.default_rng(5)
+    for n, k in ((0, 3), (3, 3), (50, 3), (50, 50), (400, 20)):
+        score, ids = rng.integers(0, 9, n) / 4, rng.integers(0, 30, n)  # many ties, and ids that repeat
+        assert highest(score, ids, k).tolist() == np.lexsort((ids, -score))[:k].tolist()
+
+
+def test_search_breaks_ties_by_id_and_keeps_repeated_and_null_ids(spark):
+    rows = [(i, [1.0, 0.0]) for i in (9, 3, 3, 7, 5)] + [(None, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [0.0, 1.0]), (4, None)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    got = nearest_vectors(df, F.col("vec_id") == 9, k=6).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in got] == [(1, 2.0), (3, 1.0), (3, 1.0), (5, 1.0), (7, 1.0), (np.iinfo(np.int64).max, 1.0)]
